@@ -220,7 +220,7 @@ def normalize_reports(reports: DataFrame) -> DataFrame:
     pruned by the optimizer.
     """
     df = classify_responses(reports)
-    ok_status = F.col("http_status") == 200
+    ok_status = F.coalesce(F.col("http_status") == 200, F.lit(False))
     df = df.withColumn("_v", F.when(ok_status, strict_parse_json(F.col("body"))))
     df = _stage_object(df, F.col("_v"), "$", "_top", ["data"])
     df = df.withColumn("_top_kind", F.schema_of_variant("_v"))

@@ -18,7 +18,7 @@ ADAPTIVE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
-OUTPUT_DIR_CONF = "ioclake.output.dir"
+OUTPUT_DIR_CONF = "spark.ioclake.output.dir"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -60,7 +60,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables (sightings, cache, log, bundles).
 
-    ``ioclake.output.dir`` wins, then ``spark.checkpoint.dir``, then the warehouse.
+    ``spark.ioclake.output.dir`` wins, then ``spark.checkpoint.dir``, then the warehouse.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
