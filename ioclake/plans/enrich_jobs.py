@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ioclake import session
-from ioclake.operators import enrich, export
+from ioclake.operators import enrich, export, overlap
 from ioclake.plans.feed_jobs import feed_profile_of, quarantine
 from ioclake.plans.pipeline import SESSION_AS_OF, SESSION_NAME, Inputs, full_results
 from ioclake.sources.feeds import feed_order_key
@@ -63,6 +63,14 @@ def feed_verdict_profile(spark: SparkSession, base: str) -> DataFrame:
     return agg.withColumn("malicious_share", F.try_divide(F.col("n_malicious").cast("double"), successes))
 
 
+def feed_pair_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of feed files sharing malicious indicators, with the count and the
+    Jaccard index of their malicious key sets, to spot mirrored feeds."""
+    e = Inputs(spark, base).enriched()
+    rows = e.where(F.col("query_success") & F.col("malicious")).select("source_file", "ioc_type", "ioc_key")
+    return overlap.pair_overlap(rows, ["ioc_type", "ioc_key"], file_col="source_file")
+
+
 def _successful_keys(t: Inputs, columns: list[str]) -> DataFrame:
     """Distinct successful ``(ioc_type, ioc_key)`` of the sightings with cached record columns."""
     keys = t.queryable().select("ioc_type", "ioc_key", "endpoint").distinct()
