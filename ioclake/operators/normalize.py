@@ -26,6 +26,7 @@ Error taxonomy (``error_kind``):
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,11 +108,14 @@ def _struct_of_variants(names: list[str]) -> str:
     return "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
 
 
-def _stage_object(df: DataFrame, source: Column, path: str, name: str, members: list[str]) -> DataFrame:
-    """Add ``name`` (struct of member variants) and ``name__k`` (struct of their JSON types)."""
-    df = df.withColumn(name, F.try_variant_get(source, path, _struct_of_variants(members)))
-    kinds = F.struct(*[F.schema_of_variant(F.col(name)[m]).alias(m) for m in members])
-    return df.withColumn(name + "__k", kinds)
+def _staged(source: Column, path: str, members: list[str]) -> Column:
+    """Struct of the member variants of the object at ``path`` (null when absent or not an object)."""
+    return F.try_variant_get(source, path, _struct_of_variants(members))
+
+
+def _kinds(name: str, members: list[str]) -> Column:
+    """Struct of the JSON type names of the staged members of column ``name``."""
+    return F.struct(*[F.schema_of_variant(F.col(name)[m]).alias(m) for m in members])
 
 
 class _Obj:
@@ -211,25 +215,32 @@ def _non_empty(obj_kinds: Column) -> Column:
 
 # ---------------------------------------------------------------- records
 
-def normalize_reports(reports: DataFrame) -> DataFrame:
-    """One fixed-schema record per attempt.
+def _record_steps() -> tuple[list[dict[str, Column]], list]:
+    """Column layers and the final projection of :func:`normalize_reports`.
 
-    Keeps the report columns and adds ``query_success``, ``error_kind``,
-    ``n_detections``, the analysis counts and the record columns of
-    :data:`REPORT_RECORD_COLUMNS`.  Columns a caller does not select are
-    pruned by the optimizer.
+    Each layer is applied with one ``withColumns``, so the plan is analysed
+    once per layer; the expressions only name columns, so they are built once
+    per Spark context and reused by every job.
     """
-    df = classify_responses(reports)
     ok_status = F.coalesce(F.col("http_status") == 200, F.lit(False))
-    df = df.withColumn("_v", F.when(ok_status, strict_parse_json(F.col("body"))))
-    df = _stage_object(df, F.col("_v"), "$", "_top", ["data"])
-    df = df.withColumn("_top_kind", F.schema_of_variant("_v"))
-    df = _stage_object(df, F.col("_v"), "$.data", "_data", ["attributes"])
-    df = _stage_object(df, F.col("_v"), "$.data.attributes", "_a", ATTRIBUTE_MEMBERS)
+    # Staged in layers, one analysis pass per layer: the parsed body; its
+    # top-level objects; their member types and the nested blocks; their types.
+    steps: list = [{"_v": F.when(ok_status, strict_parse_json(F.col("body")))}]
+    v = F.col("_v")
+    steps.append({"_top": _staged(v, "$", ["data"]),
+                         "_top_kind": F.schema_of_variant(v),
+                         "_data": _staged(v, "$.data", ["attributes"]),
+                         "_a": _staged(v, "$.data.attributes", ATTRIBUTE_MEMBERS)})
     a = _Obj("_a")
-    df = _stage_object(df, a.m("last_analysis_stats"), "$", "_st", STAT_MEMBERS)
-    df = _stage_object(df, a.m("pe_info"), "$", "_pe", PE_MEMBERS)
-    df = _stage_object(df, a.m("signature_info"), "$", "_sig", SIGNATURE_MEMBERS)
+    steps.append({"_top__k": _kinds("_top", ["data"]),
+                         "_data__k": _kinds("_data", ["attributes"]),
+                         "_a__k": _kinds("_a", ATTRIBUTE_MEMBERS),
+                         "_st": _staged(a.m("last_analysis_stats"), "$", STAT_MEMBERS),
+                         "_pe": _staged(a.m("pe_info"), "$", PE_MEMBERS),
+                         "_sig": _staged(a.m("signature_info"), "$", SIGNATURE_MEMBERS)})
+    steps.append({"_st__k": _kinds("_st", STAT_MEMBERS),
+                         "_pe__k": _kinds("_pe", PE_MEMBERS),
+                         "_sig__k": _kinds("_sig", SIGNATURE_MEMBERS)})
     top, data, st, pe, sig = _Obj("_top"), _Obj("_data"), _Obj("_st"), _Obj("_pe"), _Obj("_sig")
 
     is_file = F.col("endpoint") == FILE_ENDPOINT
@@ -254,9 +265,8 @@ def normalize_reports(reports: DataFrame) -> DataFrame:
              .when(unexpected, F.lit("Unexpected error: the response body is not a report object."))
              .when(bad_count, F.lit("Normalization failed: an analysis count is not an integer."))
              .when(bad_date, F.lit("Normalization failed: a date is not an integer.")))
-    df = (df.withColumn("error_kind", kind).withColumn("error", error)
-          .withColumn("query_success", F.col("error_kind").isNull())
-          .withColumn("_first_s", first_s).withColumn("_last_s", last_s))
+    steps.append({"error_kind": kind, "error": error, "_first_s": first_s, "_last_s": last_s})
+    steps.append({"query_success": F.col("error_kind").isNull()})
     success = F.col("query_success")
 
     def on_success(expr: Column) -> Column:
@@ -318,10 +328,36 @@ def normalize_reports(reports: DataFrame) -> DataFrame:
         cols[f] = on_success(F.when(is_ip, a.string(f)))
     ordered = [cols[c].alias(c) for c in REPORT_RECORD_COLUMNS]
     stats_cols = [on_success(n[c]).alias(f"n_{c}") for c in STAT_COUNTS]
-    out = df.select("endpoint", "ioc_key", "fetched_at", "http_status", "body", "transport_error",
-                    "query_success", "error_kind", *ordered, *stats_cols,
-                    F.coalesce(F.col("_v"), F.parse_json(F.lit("null"))).alias("report"))
-    return out.withColumn("n_detections", F.size("engine_detections").cast("int"))
+    n_detections = F.size(cols["engine_detections"]).cast("int").alias("n_detections")
+    return steps, ["endpoint", "ioc_key", "fetched_at", "http_status", "body", "transport_error",
+                     "query_success", "error_kind", *ordered, *stats_cols,
+                     F.coalesce(F.col("_v"), F.parse_json(F.lit("null"))).alias("report"), n_detections]
+
+
+_STEPS_CACHE: dict[str, tuple] = {}
+
+
+def _cached_record_steps() -> tuple[list[dict[str, Column]], list]:
+    app = SparkContext._active_spark_context.applicationId
+    if app not in _STEPS_CACHE:
+        _STEPS_CACHE.clear()
+        _STEPS_CACHE[app] = _record_steps()
+    return _STEPS_CACHE[app]
+
+
+def normalize_reports(reports: DataFrame) -> DataFrame:
+    """One fixed-schema record per attempt.
+
+    Keeps the report columns and adds ``query_success``, ``error_kind``,
+    ``n_detections``, the analysis counts and the record columns of
+    :data:`REPORT_RECORD_COLUMNS`.  Columns a caller does not select are
+    pruned by the optimizer.
+    """
+    steps, projection = _cached_record_steps()
+    df = classify_responses(reports)
+    for layer in steps:
+        df = df.withColumns(layer)
+    return df.select(*projection)
 
 
 def engine_entries(body: Column) -> Column:

@@ -44,3 +44,36 @@ def dense_rank_distinct(df: DataFrame, order_key: Column, rank_col: str,
     return (numbered.join(F.broadcast(offsets), "_rank_part")
             .withColumn(rank_col, (F.col("_rank_offset") + F.col("_rank_local") + 1).cast("int"))
             .drop("_rank_key", "_rank_id", "_rank_part", "_rank_local", "_rank_offset"))
+
+
+def lower_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
+    """Exact lower median of ``value_col`` per group (the smaller middle value
+    for an even count), ignoring nulls; one row per group with a non-null value.
+
+    An exact median aggregate keeps every distinct value of a group in one
+    task's memory.  Here the ``(group, value)`` counts are range-partitioned
+    and sorted, prefix sums are taken within each partition, and the offsets of
+    earlier partitions -- one row per partition and group -- are added, so no
+    group is ever held in one place.  Group keys compare null-safely (a null
+    group is its own group).
+    """
+    spark = df.sparkSession
+    session.ensure_checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    weights = (df.where(F.col(value_col).isNotNull())
+               .groupBy(F.struct(*group_cols).alias("_g"), F.col(value_col).alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_w")))
+    numbered = (weights.repartitionByRange(n, "_g", "_v").sortWithinPartitions("_g", "_v")
+                .withColumn("_part", F.spark_partition_id())
+                .checkpoint(eager=True))
+    before = Window.partitionBy("_part", "_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    local = numbered.withColumn("_before", F.coalesce(F.sum("_w").over(before), F.lit(0)))
+    per_part = numbered.groupBy("_part", "_g").agg(F.sum("_w").alias("_pw"))
+    earlier = Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.withColumn("_off", F.coalesce(F.sum("_pw").over(earlier), F.lit(0))).drop("_pw")
+    totals = per_part.groupBy("_g").agg(F.sum("_pw").alias("_n"))
+    k = F.floor((F.col("_n") + 1) / 2)
+    start = F.col("_off") + F.col("_before")
+    picked = (local.join(offsets, ["_part", "_g"]).join(totals, "_g")
+              .where((start < k) & (k <= start + F.col("_w"))))
+    return picked.select(*[F.col("_g")[c].alias(c) for c in group_cols], F.col("_v").alias(out_col))

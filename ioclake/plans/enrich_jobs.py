@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ioclake import session
-from ioclake.operators import enrich, export, overlap
+from ioclake.operators import enrich, export, overlap, ranking
 from ioclake.plans.feed_jobs import feed_profile_of, quarantine
 from ioclake.plans.pipeline import SESSION_AS_OF, SESSION_NAME, Inputs, full_results
 from ioclake.sources.feeds import feed_order_key
@@ -99,9 +99,11 @@ def asn_exposure(spark: SparkSession, base: str) -> DataFrame:
 def file_type_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Per file type tag: hashes seen in feeds, malicious ones, and their lower median size."""
     keys = _successful_keys(Inputs(spark, base), ["type_tag", "size"]).where(F.col("ioc_type").isin("hash", "cert_hash"))
-    return (keys.groupBy("type_tag")
-            .agg(F.count(F.lit(1)).alias("n_keys"), F.count_if(F.col("malicious")).alias("n_malicious"),
-                 F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY size)").cast("long").alias("median_size")))
+    counts = (keys.groupBy("type_tag")
+              .agg(F.count(F.lit(1)).alias("n_keys"), F.count_if(F.col("malicious")).alias("n_malicious")))
+    median = ranking.lower_median(keys, ["type_tag"], "size", "median_size").withColumnRenamed("type_tag", "_tag")
+    return (counts.join(median, counts["type_tag"].eqNullSafe(median["_tag"]), "left")
+            .select("type_tag", "n_keys", "n_malicious", F.col("median_size").cast("long").alias("median_size")))
 
 
 def threat_label_counts(spark: SparkSession, base: str) -> DataFrame:

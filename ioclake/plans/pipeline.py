@@ -16,30 +16,54 @@ SESSION_AS_OF = "2024-04-01T00:00:00Z"
 SESSION_NAME = "session_20240401_000000"
 
 
-class Inputs:
-    """Lazily read tables and derived frames of one folder.
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than cores.
+
+    Parsing and regular-expression work on a table stored as one large row
+    group would otherwise run in a single task.  A scan of many files or row
+    groups already has enough partitions and is left as it is, so large inputs
+    never pay this shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
-    Nothing here runs a job; each property is a lazy plan.
+
+class Inputs:
+    """Tables and derived frames of one folder.
+
+    Tables and per-row steps are lazy plans.  The two intermediate tables that
+    several steps of one job read -- sightings and the lookup cache -- are
+    checkpointed to the shared checkpoint folder the first time they are
+    asked for, so extraction and normalization run once per job however many
+    joins and aggregates reuse them, and lineage stays short if an executor is
+    lost.
     """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = session.configure(spark)
         self.base = base
+        self._frames: dict[tuple, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
 
+    def _checkpointed(self, key: tuple, build) -> DataFrame:
+        if key not in self._frames:
+            session.ensure_checkpoint_dir(self.spark)
+            self._frames[key] = build().checkpoint(eager=True)
+        return self._frames[key]
+
     @cached_property
     def feed_files(self) -> DataFrame:
         return self.table("feed_files")
 
     @cached_property
     def feed_docs(self) -> DataFrame:
-        return self.table("feed_docs")
+        return spread(self.table("feed_docs"))
 
     @cached_property
     def lookup_reports(self) -> DataFrame:
-        return self.table("lookup_reports")
+        return spread(self.table("lookup_reports"))
 
     @cached_property
     def hash_submissions(self) -> DataFrame:
@@ -58,7 +82,8 @@ class Inputs:
         return extract.extract_iocs(self.routed(), distinct=distinct)
 
     def sightings(self) -> DataFrame:
-        return extract.dedupe_sightings(self.candidates())
+        """dedupe_sightings over all selected documents (checkpointed once per job)."""
+        return self._checkpointed(("sightings",), lambda: extract.dedupe_sightings(self.candidates()))
 
     def queryable(self) -> DataFrame:
         return extract.queryable_sightings(self.sightings())
@@ -76,7 +101,9 @@ class Inputs:
         return normalize.normalize_reports(reports.scan_reports(self.lookup_reports))
 
     def cache(self, columns: list[str] | None = None) -> DataFrame:
-        return enrich.build_cache(self.records(), columns)
+        """build_cache carrying ``columns`` of the record (checkpointed once per job and column set)."""
+        key = ("cache", tuple(columns or enrich.VERDICT_COLUMNS))
+        return self._checkpointed(key, lambda: enrich.build_cache(self.records(), columns))
 
     # ---------------------------------------------------------- enrichment
     def enriched(self, columns: list[str] | None = None) -> DataFrame:
