@@ -102,8 +102,13 @@ class Inputs:
 
     def cache(self, columns: list[str] | None = None) -> DataFrame:
         """build_cache carrying ``columns`` of the record (checkpointed once per job and column set)."""
-        key = ("cache", tuple(columns or enrich.VERDICT_COLUMNS))
-        return self._checkpointed(key, lambda: enrich.build_cache(self.records(), columns))
+        wanted = tuple(columns or enrich.VERDICT_COLUMNS)
+        for (kind, *carried), frame in self._frames.items():
+            if kind == "cache" and set(wanted) <= set(carried[0]):
+                # A cache already built for this job carries these columns: project it.
+                keep = [*enrich.CACHE_KEY, "cached", *[c for c in frame.columns if c in wanted]]
+                return frame.select(*keep)
+        return self._checkpointed(("cache", wanted), lambda: enrich.build_cache(self.records(), columns))
 
     # ---------------------------------------------------------- enrichment
     def enriched(self, columns: list[str] | None = None) -> DataFrame:
