@@ -123,22 +123,24 @@ def _typed_terms(df: DataFrame, is_pattern: Column) -> DataFrame:
     return df.withColumn("ioc_type", ioc_type).withColumn("is_valid", valid)
 
 
-def extract_iocs(routed: DataFrame, types: list[str] | None = None, distinct: bool = False) -> DataFrame:
+def extract_iocs(routed: DataFrame, types: list[str] | None = None, distinct: bool = False,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """Candidates of all four types: bundles through their patterns, other JSON
     through its string values.  One row per occurrence; ``ioc`` keeps its case.
 
     ``distinct=True`` collapses repeated landings of a document (small rows only).
+    ``carry`` names document columns (such as ``landed_at``) to keep on every row.
     """
     doc_units = (F.when(F.col("format") == FORMAT_STIX, _bundle_units(F.col("doc")))
                  .when(F.col("format") == FORMAT_JSON, _json_units(F.col("content"))))
-    units = routed.select("source_file", F.col("doc_no").alias("pos_doc"), F.explode(doc_units).alias("u"))
-    terms = units.select("source_file", "pos_doc", F.col("u.obj_no").alias("pos_obj"),
+    units = routed.select("source_file", F.col("doc_no").alias("pos_doc"), *carry, F.explode(doc_units).alias("u"))
+    terms = units.select("source_file", "pos_doc", *carry, F.col("u.obj_no").alias("pos_obj"),
                          F.col("u.is_pattern").alias("is_pattern"),
                          F.posexplode(_terms(F.col("u.text"), F.col("u.is_pattern"))).alias("i", "term"))
     typed = _typed_terms(terms, F.col("is_pattern"))
     out = (typed.where(F.col("is_valid"))
            .select("source_file", "pos_doc", "pos_obj", (F.col("i") + 1).cast("int").alias("pos_term"),
-                   "ioc_type", "ioc", F.lower("ioc").alias("ioc_key")))
+                   "ioc_type", "ioc", F.lower("ioc").alias("ioc_key"), *carry))
     if types is not None:
         out = out.where(F.col("ioc_type").isin(types))
     return out.distinct() if distinct else out

@@ -1,0 +1,94 @@
+"""Keyed state for enriching feed documents as they land.
+
+Grouped by indicator ``(ioc_type, ioc_key)``, the processor keeps two pieces
+of state in the streaming state store, both kept forever:
+
+* ``first``: the file and spelling of the key's first lookup, once the key has
+  a successful report;
+* ``files``: the files already reported for the key, one map entry per file,
+  so a document that lands again, or a later document of the same file,
+  never adds a row.
+
+Each micro-batch brings, per key, the candidate rows of the documents that
+landed in it.  New files of a failed key are lookups with their own spelling.
+For a successful key without a first lookup, the new file whose document
+landed earliest (ties by feed order) is the lookup; every other new file is a
+cache hit that takes the lookup's spelling.  State is read and written by key,
+so the work of a batch does not grow with the history of the stream.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+# The processor runs in Python processes the stream starts for itself, which
+# may not have this package on their path; ship this module's code by value.
+# It needs nothing beyond pandas and pyspark.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FIRST_SCHEMA = "file string, ioc string"
+FILE_KEY_SCHEMA = "file string"
+FILE_VALUE_SCHEMA = "seen boolean"
+OUTPUT_SCHEMA = ("source_file string, ioc_type string, ioc_key string, ioc string, query_success boolean, "
+                 "cache_hit boolean, error_kind string")
+OUTPUT_COLUMNS = ["source_file", "ioc_type", "ioc_key", "ioc", "query_success", "cache_hit", "error_kind"]
+
+
+def first_rows_per_file(pdf: pd.DataFrame) -> dict[str, tuple]:
+    """Per file: ``(position, spelling, earliest landing, feed order)``, the
+    spelling taken at the smallest position."""
+    best: dict[str, tuple] = {}
+    columns = [pdf[c].tolist() for c in ("source_file", "pos_doc", "pos_obj", "pos_term", "ioc", "landed_at",
+                                         "feed_order")]
+    for f, d, o, t, ioc, landed, order in zip(*columns):
+        pos = (d, o, t)
+        seen = best.get(f)
+        if seen is None:
+            best[f] = (pos, ioc, landed, order)
+        else:
+            first_pos, first_ioc = (pos, ioc) if pos < seen[0] else seen[:2]
+            best[f] = (first_pos, first_ioc, min(landed, seen[2]), seen[3])
+    return best
+
+
+class LookupAttribution(StatefulProcessor):
+    """Splits new sightings of one key into its first lookup and cache hits."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getValueState("first", FIRST_SCHEMA)
+        self.files = handle.getMapState("files", FILE_KEY_SCHEMA, FILE_VALUE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        ioc_type, ioc_key = key
+        frames = list(rows)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        per_file = first_rows_per_file(pdf)
+        new = {f: v for f, v in per_file.items() if not self.files.containsKey((f,))}
+        if not new:
+            return
+        success = bool(pdf["query_success"].iloc[0])
+        error_kind = None if success else pdf["error_kind"].iloc[0]
+        files = list(new)
+        iocs = [new[f][1] for f in files]
+        hits = [False] * len(files)
+        if success:
+            first = self.first.get() if self.first.exists() else None
+            if first is None:
+                lookup = min(files, key=lambda f: (new[f][2], tuple(new[f][3])))
+                first = (lookup, new[lookup][1])
+                self.first.update(first)
+            hits = [f != first[0] for f in files]
+            iocs = [first[1]] * len(files)
+        for f in files:
+            self.files.updateValue((f,), (True,))
+        yield pd.DataFrame({"source_file": files, "ioc_type": ioc_type, "ioc_key": ioc_key, "ioc": iocs,
+                            "query_success": success, "cache_hit": hits, "error_kind": error_kind},
+                           columns=OUTPUT_COLUMNS)
+
+    def close(self) -> None:
+        pass
