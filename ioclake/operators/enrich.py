@@ -82,7 +82,7 @@ def merge_cache(cache: DataFrame, batch_records: DataFrame) -> DataFrame:
     return _fold(old.unionByName(new), carry, keep_order=True)
 
 
-FULL_RECORD = ["fetched_at", "query_success", "error_kind", *REPORT_RECORD_COLUMNS, "n_detections", "report"]
+FULL_RECORD = ["fetched_at", "query_success", "error_kind", *REPORT_RECORD_COLUMNS, "n_detections"]
 
 
 def successes(cache: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ioclake import session
-from ioclake.operators import enrich, export, overlap, ranking
+from ioclake.operators import enrich, export, extract, overlap, ranking
 from ioclake.plans.feed_jobs import feed_profile_of, quarantine
 from ioclake.plans.pipeline import SESSION_AS_OF, SESSION_NAME, Inputs, full_results
 from ioclake.sources.feeds import feed_order_key
@@ -71,6 +71,30 @@ def feed_pair_overlap(spark: SparkSession, base: str) -> DataFrame:
     return overlap.pair_overlap(rows, ["ioc_type", "ioc_key"], file_col="source_file")
 
 
+def feed_timeliness(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed file: queryable indicators it carries, how many of them other files
+    carry too, and how many of those shared ones it carried first (earliest
+    landed document, ties by feed order), to rank feeds by lead time.
+
+    The first file of each key is a grouped minimum joined back, so a key
+    carried by every feed never lands in one task.
+    """
+    t = Inputs(spark, base)
+    cands = extract.extract_iocs(t.routed(), types=extract.QUERYABLE_TYPES, carry=("landed_at",))
+    landed = cands.groupBy("source_file", "ioc_type", "ioc_key").agg(F.min("landed_at").alias("landed_at"))
+    firsts = (landed.groupBy("ioc_type", "ioc_key")
+              .agg(F.count(F.lit(1)).alias("n_files"),
+                   F.min(F.struct("landed_at", feed_order_key(F.col("source_file")).alias("order"),
+                                  F.col("source_file").alias("file"))).alias("first")))
+    marked = (landed.join(firsts, ["ioc_type", "ioc_key"])
+              .select("source_file", (F.col("n_files") > 1).alias("shared"),
+                      (F.col("first.file") == F.col("source_file")).alias("is_first")))
+    per_file = (marked.groupBy("source_file")
+                .agg(F.count(F.lit(1)).alias("n_keys"), F.count_if("shared").alias("n_shared"),
+                     F.count_if(F.col("shared") & F.col("is_first")).alias("n_first")))
+    return per_file.withColumn("first_share", F.try_divide(F.col("n_first").cast("double"), F.col("n_shared")))
+
+
 def _successful_keys(t: Inputs, columns: list[str]) -> DataFrame:
     """Distinct successful ``(ioc_type, ioc_key)`` of the sightings with cached record columns."""
     keys = t.queryable().select("ioc_type", "ioc_key", "endpoint").distinct()

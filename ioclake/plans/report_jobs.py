@@ -197,3 +197,23 @@ def signed_malicious_files(spark: SparkSession, base: str) -> DataFrame:
     return (c.where((F.col("endpoint") == "files") & F.col("malicious") & F.col("signature_info").isNotNull())
             .select("ioc_key", "signature_info.verified", "signature_info.signers",
                     "signature_info.signing_date", "raw_score"))
+
+
+AGE_BUCKETS = [(7, "0-7 days"), (30, "8-30 days"), (90, "31-90 days")]
+OLDEST_BUCKET = "over 90 days"
+
+
+def cache_staleness(spark: SparkSession, base: str) -> DataFrame:
+    """Cached successes by age of the chosen report at the session time, per
+    endpoint, with the malicious ones: the cache never refreshes a success, so
+    this shows which keys deserve a fresh lookup."""
+    from ioclake.plans.pipeline import SESSION_AS_OF
+    as_of = F.to_timestamp(F.lit(SESSION_AS_OF.replace("T", " ").replace("Z", "")))
+    c = enrich.successes(Inputs(spark, base).cache())
+    age = F.datediff(as_of, F.col("fetched_at"))
+    bucket = F.lit(OLDEST_BUCKET)
+    for limit, name in reversed(AGE_BUCKETS):
+        bucket = F.when(age <= limit, F.lit(name)).otherwise(bucket)
+    return (c.groupBy("endpoint", bucket.alias("age_bucket"))
+            .agg(F.count(F.lit(1)).alias("n_keys"), F.count_if(F.col("malicious")).alias("n_malicious"),
+                 F.min("fetched_at").alias("oldest_fetched_at")))
