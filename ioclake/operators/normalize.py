@@ -30,7 +30,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ioclake import schemas
+from ioclake import schemas, session
 from ioclake.functions import variant as V
 from ioclake.functions.jsontext import strict_parse_json
 
@@ -353,6 +353,7 @@ def normalize_reports(reports: DataFrame) -> DataFrame:
     :data:`REPORT_RECORD_COLUMNS`.  Columns a caller does not select are
     pruned by the optimizer.
     """
+    session.configure(reports.sparkSession)
     steps, projection = _cached_record_steps()
     df = classify_responses(reports)
     for layer in steps:

@@ -4,7 +4,8 @@ A document is valid when its whole text is one JSON value.  A valid object
 whose ``type`` member is the string ``bundle`` and which has an ``objects``
 member is a bundle, unless ``objects`` is null, a number or a boolean, which
 makes it invalid.  Every other valid value is generic JSON.  Invalid documents
-yield no indicators and never fail the job.
+yield no indicators and never fail the job.  Repeated object keys are allowed
+(the last value wins), which the operator switches on in the session.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ioclake import session
 from ioclake.functions import variant as V
 from ioclake.functions.jsontext import strict_parse_json
 from ioclake.functions.validate import strip_whitespace
@@ -28,6 +30,7 @@ def _objects_unusable(objects: Column) -> Column:
 
 def route_feeds(docs: DataFrame, content_col: str = "content") -> DataFrame:
     """Add ``doc`` (parsed variant, null when invalid), ``format`` and ``invalid_reason``."""
+    session.configure(docs.sparkSession)
     content = F.col(content_col)
     parsed = docs.withColumn("doc", strict_parse_json(content))
     doc = F.col("doc")
