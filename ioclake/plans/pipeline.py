@@ -33,10 +33,9 @@ class Inputs:
 
     Tables and per-row steps are lazy plans.  The two intermediate tables that
     several steps of one job read -- sightings and the lookup cache -- are
-    checkpointed to the shared checkpoint folder the first time they are
-    asked for, so extraction and normalization run once per job however many
-    joins and aggregates reuse them, and lineage stays short if an executor is
-    lost.
+    written once to the shared checkpoint folder the first time they are asked
+    for, so extraction and normalization run once per job however many joins
+    and aggregates reuse them, and lineage stays short if an executor is lost.
     """
 
     def __init__(self, spark: SparkSession, base: str):
@@ -48,9 +47,16 @@ class Inputs:
         return read_table(self.spark, self.base, name)
 
     def _checkpointed(self, key: tuple, build) -> DataFrame:
+        """Write ``build()`` once as Parquet under the shared checkpoint folder and read it back.
+
+        A written table cuts the lineage like ``checkpoint()``, and it is
+        compressed and columnar: later reads prune columns, and its file sizes
+        give the optimizer true statistics for choosing join strategies.
+        """
         if key not in self._frames:
-            session.ensure_checkpoint_dir(self.spark)
-            self._frames[key] = build().checkpoint(eager=True)
+            path = session.job_table_path(self.spark, "_".join(str(k) for k in key[:1]))
+            build().write.mode("overwrite").parquet(path)
+            self._frames[key] = self.spark.read.parquet(path)
         return self._frames[key]
 
     @cached_property

@@ -70,3 +70,10 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return _join(output_root(spark), *parts)
+
+
+def job_table_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for an intermediate table of one job, under the shared
+    checkpoint folder, so that executors on any node can read it back."""
+    import uuid
+    return _join(checkpoint_root(spark), "ioclake-tables", uuid.uuid4().hex, name)
