@@ -9,6 +9,7 @@ from ioclake import session
 from ioclake.operators import enrich, export, extract, overlap, ranking
 from ioclake.plans.feed_jobs import feed_profile_of, quarantine
 from ioclake.plans.pipeline import SESSION_AS_OF, SESSION_NAME, Inputs, full_results
+from ioclake.sources import feeds
 from ioclake.sources.feeds import feed_order_key
 
 RESULT_KEY = ["source_file", "ioc_type", "ioc_key"]
@@ -239,6 +240,10 @@ def folder_enrichment_session(spark: SparkSession, base: str) -> DataFrame:
     with no selected file writes nothing and reports zeros.
     """
     t = Inputs(spark, base)
+    if feeds.selected_files(t.feed_files).isEmpty():
+        # Nothing to read: the session ends without writing any output.
+        zeros = [tuple(0 for _ in SUMMARY_COLUMNS)]
+        return spark.createDataFrame(zeros, ", ".join(f"{c} bigint" for c in SUMMARY_COLUMNS))
     out = session.output_path(spark, "sessions", SESSION_NAME)
     res = full_results(t)
     results_path = f"{out}/results"

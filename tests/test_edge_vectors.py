@@ -9,7 +9,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from ioclake import schemas
 from ioclake.operators import extract, hashlist, normalize, route
@@ -197,3 +196,16 @@ def test_export_vectors(spark):
     props = {r.property: r.value_json for r in enrich_jobs.custom_properties(spark, base).collect()}
     assert props.get("x_vt_reputation") == "0"
     assert "x_vt_names" not in props and "x_vt_magic" not in props
+
+
+def test_session_without_feed_files_writes_nothing(spark):
+    base = _folder(spark, [], [("files", H, 200, _success())])
+    out = tempfile.mkdtemp(prefix="no-feeds-")
+    before = spark.conf.get("spark.ioclake.output.dir")
+    spark.conf.set("spark.ioclake.output.dir", out)
+    try:
+        summary = enrich_jobs.folder_enrichment_session(spark, base).first()
+    finally:
+        spark.conf.set("spark.ioclake.output.dir", before)
+    assert tuple(summary) == (0, 0, 0, 0, 0, 0, 0)
+    assert os.listdir(out) == []
