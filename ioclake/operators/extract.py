@@ -99,8 +99,10 @@ def _json_units(content: Column) -> Column:
 
 def select_indicators(routed: DataFrame) -> DataFrame:
     """``(source_file, doc_no, obj_no, pattern)`` for indicator objects of bundles."""
-    units = (routed.where(F.col("format") == FORMAT_STIX)
-             .select("source_file", "doc_no", F.explode(_bundle_units(F.col("doc"))).alias("u")))
+    # The format test sits inside the generator rather than in a filter: a
+    # filter would be rewritten into the parse and evaluated twice per document.
+    bundles = F.when(F.col("format") == FORMAT_STIX, _bundle_units(F.col("doc")))
+    units = routed.select("source_file", "doc_no", F.explode(bundles).alias("u"))
     return units.select("source_file", "doc_no", F.col("u.obj_no").alias("obj_no"), F.col("u.text").alias("pattern"))
 
 
@@ -148,9 +150,8 @@ def extract_iocs(routed: DataFrame, types: list[str] | None = None, distinct: bo
 
 def extract_json_iocs(routed: DataFrame) -> DataFrame:
     """String values of generic JSON documents that are wholly a hash or IPv4 address."""
-    docs = routed.where(F.col("format") == FORMAT_JSON)
-    terms = docs.select("source_file", "doc_no",
-                        F.posexplode(_terms(F.col("content"), F.lit(False))).alias("i", "term"))
+    json_terms = F.when(F.col("format") == FORMAT_JSON, _terms(F.col("content"), F.lit(False)))
+    terms = routed.select("source_file", "doc_no", F.posexplode(json_terms).alias("i", "term"))
     typed = _typed_terms(terms, F.lit(False))
     return (typed.where(F.col("is_valid"))
             .select("source_file", "doc_no", (F.col("i") + 1).cast("int").alias("value_no"), "ioc_type", "ioc"))

@@ -102,10 +102,23 @@ class Inputs:
         """Normalized attempts; repeated landings are kept (the cache ignores them)."""
         return normalize.normalize_reports(reports.fold_report_keys(self.lookup_reports))
 
-    def distinct_records(self) -> DataFrame:
-        """Normalized attempts of distinct landed rows."""
+    def normalized_attempts(self) -> DataFrame:
+        """Normalized attempts of distinct landed rows, as a lazy plan (for jobs
+        that do not filter on normalized columns)."""
         return normalize.normalize_reports(reports.scan_reports(self.lookup_reports))
 
+    def distinct_records(self) -> DataFrame:
+        """Normalized attempts of distinct landed rows, written once per job.
+
+        Written rather than left lazy: a filter on a normalized column (such
+        as ``query_success``) would otherwise be rewritten into the whole
+        normalization expression and pushed below the deduplication, where it
+        runs on every raw row before being computed again above it.
+        """
+        def build() -> DataFrame:
+            return self.normalized_attempts().drop("report")
+        return self._checkpointed(("records",), build)
+
     def cache(self, columns: list[str] | None = None) -> DataFrame:
         """build_cache carrying ``columns`` of the record (checkpointed once per job and column set)."""
         wanted = tuple(columns or enrich.VERDICT_COLUMNS)

@@ -28,7 +28,7 @@ def classify_responses(spark: SparkSession, base: str) -> DataFrame:
 
 def normalize_reports(spark: SparkSession, base: str) -> DataFrame:
     """One fixed-schema outcome per attempt, never failing the job."""
-    return Inputs(spark, base).distinct_records().select(
+    return Inputs(spark, base).normalized_attempts().select(
         "endpoint", "ioc_key", "fetched_at", "query_success", "error_kind", "malicious", "raw_score",
         "first_seen", "last_seen", "n_detections")
 
@@ -103,7 +103,7 @@ def report_cache_load(spark: SparkSession, base: str) -> DataFrame:
     t = Inputs(spark, base)
     records_path = session.output_path(spark, "report_records")
     cache_path = session.output_path(spark, "report_cache")
-    records = t.distinct_records().select(
+    records = t.normalized_attempts().select(
         "endpoint", "ioc_key", "fetched_at", "http_status", "query_success", "error_kind", "error",
         "malicious", "raw_score", "first_seen", "last_seen", "n_detections", "tags", "body")
     records.write.mode("overwrite").parquet(records_path)
@@ -140,7 +140,7 @@ def merge_report_cache(spark: SparkSession, base: str) -> DataFrame:
 
 def error_kind_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Attempts and distinct keys per endpoint and outcome, successes included."""
-    r = Inputs(spark, base).distinct_records()
+    r = Inputs(spark, base).normalized_attempts()
     outcome = F.when(F.col("query_success"), F.lit("success")).otherwise(F.col("error_kind"))
     return (r.groupBy("endpoint", outcome.alias("outcome"))
             .agg(F.count(F.lit(1)).alias("n_attempts"), F.count_distinct("ioc_key").alias("n_keys")))
@@ -148,7 +148,7 @@ def error_kind_breakdown(spark: SparkSession, base: str) -> DataFrame:
 
 def report_attempt_history(spark: SparkSession, base: str) -> DataFrame:
     """Per looked-up key: attempts, failures by kind, first success and last attempt."""
-    r = Inputs(spark, base).distinct_records()
+    r = Inputs(spark, base).normalized_attempts()
     kind = F.col("error_kind")
     return (r.groupBy("endpoint", "ioc_key")
             .agg(F.count(F.lit(1)).alias("n_attempts"),
