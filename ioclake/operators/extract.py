@@ -114,15 +114,29 @@ def _terms(text: Column, is_pattern: Column) -> Column:
     return F.when(is_pattern, pattern_comparisons(text)).otherwise(json_terms)
 
 
-def _typed_terms(df: DataFrame, is_pattern: Column) -> DataFrame:
-    """From exploded ``term`` (struct<path, raw>) derive ioc_type, ioc and validity."""
-    path, raw = F.col("term.path"), F.col("term.raw")
-    value = F.when(is_pattern, unquote(raw)).otherwise(decode_string_token(raw))
-    df = df.withColumn("ioc", value)
-    declared = path_type(path)
-    ioc_type = F.when(is_pattern, declared).otherwise(VAL.detect_type(F.col("ioc")))
-    valid = F.when(is_pattern, VAL.valid_for_type(declared, F.col("ioc"))).otherwise(ioc_type.isNotNull())
-    return df.withColumn("ioc_type", ioc_type).withColumn("is_valid", valid)
+def _typed_terms(text: Column, is_pattern: Column) -> Column:
+    """``array<struct<term_no, ioc, ioc_type>>`` of every term of ``text``, in order.
+
+    Terms are decoded and typed inside the array, before anything is exploded:
+    a filter on a column derived after the explode would be rewritten into the
+    decoding and validation expressions and evaluated twice per term.
+    """
+    decoded = F.transform(_terms(text, is_pattern), lambda t, i: F.struct(
+        (i + 1).cast("int").alias("term_no"), t["path"].alias("path"),
+        F.when(is_pattern, unquote(t["raw"])).otherwise(decode_string_token(t["raw"])).alias("ioc")))
+    return F.transform(decoded, lambda d: F.struct(
+        d["term_no"].alias("term_no"), d["ioc"].alias("ioc"),
+        F.when(is_pattern, path_type(d["path"])).otherwise(VAL.detect_type(d["ioc"])).alias("ioc_type")))
+
+
+def _is_valid(is_pattern: Column):
+    """Validity of a typed term: the declared type's rule for pattern values; for
+    JSON values, being a hash or an IPv4 address at all."""
+    return lambda x: F.when(is_pattern, VAL.valid_for_type(x["ioc_type"], x["ioc"])).otherwise(x["ioc_type"].isNotNull())
+
+
+def _valid_terms(text: Column, is_pattern: Column) -> Column:
+    return F.filter(_typed_terms(text, is_pattern), _is_valid(is_pattern))
 
 
 def extract_iocs(routed: DataFrame, types: list[str] | None = None, distinct: bool = False,
@@ -137,12 +151,10 @@ def extract_iocs(routed: DataFrame, types: list[str] | None = None, distinct: bo
                  .when(F.col("format") == FORMAT_JSON, _json_units(F.col("content"))))
     units = routed.select("source_file", F.col("doc_no").alias("pos_doc"), *carry, F.explode(doc_units).alias("u"))
     terms = units.select("source_file", "pos_doc", *carry, F.col("u.obj_no").alias("pos_obj"),
-                         F.col("u.is_pattern").alias("is_pattern"),
-                         F.posexplode(_terms(F.col("u.text"), F.col("u.is_pattern"))).alias("i", "term"))
-    typed = _typed_terms(terms, F.col("is_pattern"))
-    out = (typed.where(F.col("is_valid"))
-           .select("source_file", "pos_doc", "pos_obj", (F.col("i") + 1).cast("int").alias("pos_term"),
-                   "ioc_type", "ioc", F.lower("ioc").alias("ioc_key"), *carry))
+                         F.explode(_valid_terms(F.col("u.text"), F.col("u.is_pattern"))).alias("t"))
+    out = terms.select("source_file", "pos_doc", "pos_obj", F.col("t.term_no").alias("pos_term"),
+                       F.col("t.ioc_type").alias("ioc_type"), F.col("t.ioc").alias("ioc"),
+                       F.lower(F.col("t.ioc")).alias("ioc_key"), *carry)
     if types is not None:
         out = out.where(F.col("ioc_type").isin(types))
     return out.distinct() if distinct else out
@@ -150,23 +162,27 @@ def extract_iocs(routed: DataFrame, types: list[str] | None = None, distinct: bo
 
 def extract_json_iocs(routed: DataFrame) -> DataFrame:
     """String values of generic JSON documents that are wholly a hash or IPv4 address."""
-    json_terms = F.when(F.col("format") == FORMAT_JSON, _terms(F.col("content"), F.lit(False)))
-    terms = routed.select("source_file", "doc_no", F.posexplode(json_terms).alias("i", "term"))
-    typed = _typed_terms(terms, F.lit(False))
-    return (typed.where(F.col("is_valid"))
-            .select("source_file", "doc_no", (F.col("i") + 1).cast("int").alias("value_no"), "ioc_type", "ioc"))
+    values = F.when(F.col("format") == FORMAT_JSON, _valid_terms(F.col("content"), F.lit(False)))
+    terms = routed.select("source_file", "doc_no", F.explode(values).alias("t"))
+    return terms.select("source_file", "doc_no", F.col("t.term_no").alias("value_no"),
+                        F.col("t.ioc_type").alias("ioc_type"), F.col("t.ioc").alias("ioc"))
 
 
 def pattern_terms(patterns: DataFrame, id_cols: list[str], pattern_col: str = "pattern") -> DataFrame:
     """Every comparison on a supported path, valid or not, with ``term_no`` in text order."""
-    terms = patterns.select(*id_cols, F.posexplode(pattern_comparisons(F.col(pattern_col))).alias("i", "term"))
-    typed = _typed_terms(terms, F.lit(True))
-    return typed.select(*id_cols, (F.col("i") + 1).cast("int").alias("term_no"), "ioc_type", "ioc", "is_valid")
+    is_pattern = F.lit(True)
+    checked = F.transform(_typed_terms(F.col(pattern_col), is_pattern), lambda x: F.struct(
+        x["term_no"].alias("term_no"), x["ioc_type"].alias("ioc_type"), x["ioc"].alias("ioc"),
+        _is_valid(is_pattern)(x).alias("is_valid")))
+    terms = patterns.select(*id_cols, F.explode(checked).alias("t"))
+    return terms.select(*id_cols, "t.term_no", "t.ioc_type", "t.ioc", "t.is_valid")
 
 
 def extract_pattern_iocs(patterns: DataFrame, id_cols: list[str], pattern_col: str = "pattern") -> DataFrame:
-    return (pattern_terms(patterns, id_cols, pattern_col).where(F.col("is_valid"))
-            .drop("is_valid"))
+    """Valid indicator values of a column of STIX patterns, ``term_no`` counting every comparison."""
+    valid = _valid_terms(F.col(pattern_col), F.lit(True))
+    terms = patterns.select(*id_cols, F.explode(valid).alias("t"))
+    return terms.select(*id_cols, "t.term_no", "t.ioc_type", "t.ioc")
 
 
 def has_supported_value(pattern: Column) -> Column:
