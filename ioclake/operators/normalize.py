@@ -166,13 +166,16 @@ class _Obj:
         return F.when(self.k(member) != "VOID", self.m(member))
 
     def truthy(self, member: str) -> Column:
-        """Python truthiness: missing, null, 0, "", false are false."""
+        """Python truthiness: missing, null, 0, "", false, [] and {} are false."""
         k, m = self.k(member), self.m(member)
         numeric = k.isin(V.INTEGER_TYPES + ["DOUBLE", "FLOAT"]) | k.startswith("DECIMAL")
         zero = numeric & (F.try_variant_get(m, "$", "double") == 0)
         empty_text = (k == "STRING") & (F.variant_get(m, "$", "string") == "")
         false = (k == "BOOLEAN") & ~F.coalesce(F.try_variant_get(m, "$", "boolean"), F.lit(True))
-        return F.coalesce(m.isNotNull() & (k != "VOID") & ~zero & ~empty_text & ~false, F.lit(False))
+        empty_array = k.startswith("ARRAY") & (F.size(F.try_variant_get(m, "$", "array<variant>")) == 0)
+        empty_object = k == "OBJECT<>"
+        return F.coalesce(m.isNotNull() & (k != "VOID") & ~zero & ~empty_text & ~false & ~empty_array
+                          & ~empty_object, F.lit(False))
 
 
 def epoch_to_timestamp(seconds: Column) -> Column:

@@ -108,8 +108,13 @@ def test_seen_time_vectors(spark):
     rows = _normalized(spark,
                        _attrs(first_submission_date=0, creation_date=86400),
                        _attrs(creation_date=0),
-                       _attrs(first_submission_date=253402300800, creation_date=86400))
-    assert [r.first_seen for r in rows] == [dt.datetime(1970, 1, 2), dt.datetime(1970, 1, 1), None]
+                       _attrs(first_submission_date=253402300800, creation_date=86400),
+                       _attrs(first_submission_date=[], first_seen_itw_date={}, creation_date=86400),
+                       _attrs(first_submission_date="", first_seen_itw_date=False, creation_date=86400),
+                       _attrs(first_submission_date=[0], creation_date=86400))
+    assert [r.first_seen for r in rows[:5]] == [dt.datetime(1970, 1, 2), dt.datetime(1970, 1, 1), None,
+                                                dt.datetime(1970, 1, 2), dt.datetime(1970, 1, 2)]
+    assert rows[5].error_kind == "normalization"
 
 
 def test_failure_vectors(spark):
