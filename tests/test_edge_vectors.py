@@ -214,3 +214,19 @@ def test_session_without_feed_files_writes_nothing(spark):
         spark.conf.set("spark.ioclake.output.dir", before)
     assert tuple(summary) == (0, 0, 0, 0, 0, 0, 0)
     assert os.listdir(out) == []
+
+
+def test_indicator_in_every_feed(spark):
+    # A made-up popular hash carried by every one of 60 feeds, next to one hash of their own.
+    n = 60
+    own = [f"{i:032x}" for i in range(1, n + 1)]
+    docs = [(f"/feeds/f{i:02d}.json", 0, json.dumps({"iocs": [H, own[i]]})) for i in range(n)]
+    base = _folder(spark, docs, [("files", H, 200, _success())] + [("files", own[0], 200, _success(malicious=0))])
+    reuse = enrich_jobs.attribute_reuse(spark, base).where(f"ioc_key = '{H}'").collect()
+    assert sum(not r.cache_hit for r in reuse) == 1 and len(reuse) == n
+    assert [r.source_file for r in reuse if not r.cache_hit] == ["/feeds/f00.json"]
+    spread = {r.ioc_key: r.n_files for r in enrich_jobs.malicious_ioc_spread(spark, base).collect()}
+    assert spread == {H: n}
+    pairs = enrich_jobs.feed_pair_overlap(spark, base).collect()
+    assert len(pairs) == n * (n - 1) // 2
+    assert all(p.n_shared == 1 and p.jaccard == 1.0 and p.file_a < p.file_b for p in pairs)
