@@ -1,8 +1,11 @@
-"""Intermediate tables of the corpus jobs, in the shared checkpoint folder."""
+"""Helpers of the corpus jobs: intermediate tables in the shared checkpoint folder, and values computed once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ioclake import session
 
@@ -16,3 +19,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = session.job_table_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))

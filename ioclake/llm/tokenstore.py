@@ -28,13 +28,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ioclake import session
+from ioclake.llm.wordcache import encoder
 from ioclake.llm.wordhash import pieces
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 15
 CHUNK_IDS = 1 << 19
-ENCODE_BYTES = 1 << 19
+ENCODE_BYTES = 1 << 22
 
 _CHUNKS = pa.schema([
     ("shard", pa.int32()), ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
@@ -67,9 +68,8 @@ def _encoder(tokenizer_file: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import zstandard
         from pyspark import TaskContext
-        from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        words = encoder(tokenizer_file)
         compressor = zstandard.ZstdCompressor(level=1)
         shard, chunk = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
@@ -86,9 +86,8 @@ def _encoder(tokenizer_file: str, end_id: int):
 
         for batch in pieces(batches, "text", ENCODE_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for doc_id, one in zip(batch.column("doc_id").to_pylist(), encoded):
-                ids = np.array([*one.ids, end_id], np.uint32)
+            for doc_id, one in zip(batch.column("doc_id").to_pylist(), words.encode(texts)):
+                ids = np.append(one, np.uint32(end_id))
                 doc_ids.append(doc_id)
                 counts.append(len(ids))
                 parts.append(ids)
