@@ -16,12 +16,22 @@ from pyspark.sql import functions as F
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"\s*+:?'
 
 
+# The parser's defaults reject valid JSON with very long strings or numbers, or deep nesting.
+UNLIMITED = {"maxStringLen": "2147483647", "maxNumLen": "2147483647", "maxNestingDepth": "2147483647",
+             "allowNonNumericNumbers": "false"}
+
+
 def strict_parse_json(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON value (white space around
     allowed); null for trailing text, NaN, truncation, a byte-order mark or blank text."""
-    wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "variant", UNLIMITED)
     value = F.try_variant_get(wrapped, "$.v", "variant")
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    # The length is null for invalid text, and also for text nested too deeply to count.
+    parsed = F.from_json(listed, "variant", UNLIMITED)
+    deep = (F.try_variant_get(parsed, "$[0]", "variant").isNotNull()
+            & F.try_variant_get(parsed, "$[1]", "variant").isNull())
+    single = F.coalesce(F.json_array_length(listed) == 1, deep)
     return F.when(single, value)
 
 

@@ -52,7 +52,7 @@ FILE_VARIANT_FIELDS = ["popular_threat_classification", "exiftool", "sandbox_ver
 IP_STRING_FIELDS = ["as_owner", "country", "continent", "network", "regional_internet_registry", "whois"]
 
 _ENGINE_RESULTS_SCHEMA = ("data struct<attributes struct<last_analysis_results "
-                          "map<string, struct<category: string, result: string>>>>")
+                          "map<string, string>>>")
 
 # Columns of a normalized report (the record minus the sighting's own fields).
 REPORT_RECORD_COLUMNS = [c for c in schemas.RECORD_FIELDS
@@ -259,7 +259,7 @@ def _record_steps() -> tuple[list[dict[str, Column]], list]:
     last_s, last_bad = _chosen(a, ["last_analysis_date", "last_modification_date"])
     sub_bad = (a.present("last_submission_date") & ~a.is_null("last_submission_date")
                & ~a.is_integer("last_submission_date"))
-    bad_date = first_bad | last_bad | (is_file & sub_bad)
+    bad_date = first_bad | last_bad | sub_bad
 
     kind = (F.when(~ok_status, F.col("error_kind"))
             .when(unexpected, F.lit("unexpected"))
@@ -279,8 +279,7 @@ def _record_steps() -> tuple[list[dict[str, Column]], list]:
     total = n["malicious"] + n["suspicious"] + n["harmless"] + n["undetected"]
     ratio = F.bround(n["malicious"].cast("decimal(20,0)") / total.cast("decimal(20,0)"), 4).cast("double")
 
-    engines = F.from_json(F.col("body"), _ENGINE_RESULTS_SCHEMA)["data"]["attributes"]["last_analysis_results"]
-    entries = F.coalesce(F.map_entries(engines),
+    entries = F.coalesce(engine_entries(F.col("body")),
                          F.array().cast("array<struct<key:string,value:struct<category:string,result:string>>>"))
     detections = F.transform(
         F.filter(entries, lambda e: e["value"]["category"].isin(FLAGGED_CATEGORIES)),
@@ -306,7 +305,7 @@ def _record_steps() -> tuple[list[dict[str, Column]], list]:
         "malicious": on_success(n["malicious"] >= MALICIOUS_THRESHOLD),
         "confidence": F.lit(None).cast("int"),
         "raw_score": on_success(F.when(total > 0, ratio)),
-        "tags": F.coalesce(on_success(a.string_list("tags")), F.array().cast("array<string>")),
+        "tags": F.when(success, a.string_list("tags")).otherwise(F.array().cast("array<string>")),
         "first_seen": on_success(epoch_to_timestamp(F.col("_first_s"))),
         "last_seen": on_success(epoch_to_timestamp(F.col("_last_s"))),
         "error": F.col("error"),
@@ -315,9 +314,9 @@ def _record_steps() -> tuple[list[dict[str, Column]], list]:
         cols[f] = on_success(F.when(is_file, a.string(f)))
     for f in FILE_LONG_FIELDS:
         cols[f] = on_success(F.when(is_file, a.long(f)))
-    cols["names"] = F.coalesce(on_success(F.when(is_file, a.string_list("names"))),
-                               F.array().cast("array<string>"))
-    cols["last_submission_date"] = on_success(F.when(is_file, epoch_to_timestamp(a.long("last_submission_date"))))
+    cols["names"] = F.when(success & is_file, a.string_list("names")).otherwise(F.array().cast("array<string>"))
+    submitted = on_success(epoch_to_timestamp(a.long("last_submission_date")))
+    cols["last_submission_date"] = F.when(is_file, submitted)
     cols["reputation"] = on_success(a.long("reputation"))
     cols["total_votes"] = on_success(a.passthrough("total_votes"))
     for f in FILE_VARIANT_FIELDS:
@@ -333,7 +332,7 @@ def _record_steps() -> tuple[list[dict[str, Column]], list]:
     stats_cols = [on_success(n[c]).alias(f"n_{c}") for c in STAT_COUNTS]
     n_detections = F.size(cols["engine_detections"]).cast("int").alias("n_detections")
     return steps, ["endpoint", "ioc_key", "fetched_at", "http_status", "body", "transport_error",
-                     "query_success", "error_kind", *ordered, *stats_cols,
+                     "query_success", "error_kind", *ordered, *stats_cols, submitted.alias("submitted_at"),
                      F.coalesce(F.col("_v"), F.parse_json(F.lit("null"))).alias("report"), n_detections]
 
 
@@ -367,4 +366,6 @@ def normalize_reports(reports: DataFrame) -> DataFrame:
 def engine_entries(body: Column) -> Column:
     """All ``(key, value{category, result})`` entries of ``last_analysis_results`` in response order."""
     engines = F.from_json(body, _ENGINE_RESULTS_SCHEMA)["data"]["attributes"]["last_analysis_results"]
-    return F.map_entries(engines)
+    # Entries are typed one by one, so an odd one does not void the others.
+    return F.transform(F.map_entries(engines), lambda e: F.struct(
+        e["key"].alias("key"), F.from_json(e["value"], "category string, result string").alias("value")))

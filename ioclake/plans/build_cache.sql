@@ -21,7 +21,7 @@ with attempts as (
              as unexpected,
            (json_type(doc, '$.data.attributes.last_analysis_stats.malicious') is not null and json_type(doc, '$.data.attributes.last_analysis_stats.malicious') not in ('BIGINT', 'UBIGINT')) or (json_type(doc, '$.data.attributes.last_analysis_stats.suspicious') is not null and json_type(doc, '$.data.attributes.last_analysis_stats.suspicious') not in ('BIGINT', 'UBIGINT')) or (json_type(doc, '$.data.attributes.last_analysis_stats.harmless') is not null and json_type(doc, '$.data.attributes.last_analysis_stats.harmless') not in ('BIGINT', 'UBIGINT')) or (json_type(doc, '$.data.attributes.last_analysis_stats.undetected') is not null and json_type(doc, '$.data.attributes.last_analysis_stats.undetected') not in ('BIGINT', 'UBIGINT')) as bad_count,
            (case when (coalesce(json_type(doc, '$.data.attributes.first_submission_date'), 'NULL') <> 'NULL' and not (json_type(doc, '$.data.attributes.first_submission_date') in ('BIGINT', 'UBIGINT', 'DOUBLE') and try_cast(json_extract(doc, '$.data.attributes.first_submission_date') as double) = 0) and not (json_type(doc, '$.data.attributes.first_submission_date') = 'VARCHAR' and json_extract_string(doc, '$.data.attributes.first_submission_date') = '') and not (json_type(doc, '$.data.attributes.first_submission_date') = 'BOOLEAN' and try_cast(json_extract(doc, '$.data.attributes.first_submission_date') as boolean) = false) and not (json_type(doc, '$.data.attributes.first_submission_date') = 'ARRAY' and json_array_length(doc, '$.data.attributes.first_submission_date') = 0) and not (json_type(doc, '$.data.attributes.first_submission_date') = 'OBJECT' and len(json_keys(doc, '$.data.attributes.first_submission_date')) = 0)) then (coalesce(json_type(doc, '$.data.attributes.first_submission_date'), 'NULL') <> 'NULL' and json_type(doc, '$.data.attributes.first_submission_date') not in ('BIGINT', 'UBIGINT')) else case when (coalesce(json_type(doc, '$.data.attributes.first_seen_itw_date'), 'NULL') <> 'NULL' and not (json_type(doc, '$.data.attributes.first_seen_itw_date') in ('BIGINT', 'UBIGINT', 'DOUBLE') and try_cast(json_extract(doc, '$.data.attributes.first_seen_itw_date') as double) = 0) and not (json_type(doc, '$.data.attributes.first_seen_itw_date') = 'VARCHAR' and json_extract_string(doc, '$.data.attributes.first_seen_itw_date') = '') and not (json_type(doc, '$.data.attributes.first_seen_itw_date') = 'BOOLEAN' and try_cast(json_extract(doc, '$.data.attributes.first_seen_itw_date') as boolean) = false) and not (json_type(doc, '$.data.attributes.first_seen_itw_date') = 'ARRAY' and json_array_length(doc, '$.data.attributes.first_seen_itw_date') = 0) and not (json_type(doc, '$.data.attributes.first_seen_itw_date') = 'OBJECT' and len(json_keys(doc, '$.data.attributes.first_seen_itw_date')) = 0)) then (coalesce(json_type(doc, '$.data.attributes.first_seen_itw_date'), 'NULL') <> 'NULL' and json_type(doc, '$.data.attributes.first_seen_itw_date') not in ('BIGINT', 'UBIGINT')) else (coalesce(json_type(doc, '$.data.attributes.creation_date'), 'NULL') <> 'NULL' and json_type(doc, '$.data.attributes.creation_date') not in ('BIGINT', 'UBIGINT')) end end) or (case when (coalesce(json_type(doc, '$.data.attributes.last_analysis_date'), 'NULL') <> 'NULL' and not (json_type(doc, '$.data.attributes.last_analysis_date') in ('BIGINT', 'UBIGINT', 'DOUBLE') and try_cast(json_extract(doc, '$.data.attributes.last_analysis_date') as double) = 0) and not (json_type(doc, '$.data.attributes.last_analysis_date') = 'VARCHAR' and json_extract_string(doc, '$.data.attributes.last_analysis_date') = '') and not (json_type(doc, '$.data.attributes.last_analysis_date') = 'BOOLEAN' and try_cast(json_extract(doc, '$.data.attributes.last_analysis_date') as boolean) = false) and not (json_type(doc, '$.data.attributes.last_analysis_date') = 'ARRAY' and json_array_length(doc, '$.data.attributes.last_analysis_date') = 0) and not (json_type(doc, '$.data.attributes.last_analysis_date') = 'OBJECT' and len(json_keys(doc, '$.data.attributes.last_analysis_date')) = 0)) then (coalesce(json_type(doc, '$.data.attributes.last_analysis_date'), 'NULL') <> 'NULL' and json_type(doc, '$.data.attributes.last_analysis_date') not in ('BIGINT', 'UBIGINT')) else (coalesce(json_type(doc, '$.data.attributes.last_modification_date'), 'NULL') <> 'NULL' and json_type(doc, '$.data.attributes.last_modification_date') not in ('BIGINT', 'UBIGINT')) end)
-             or (endpoint = 'files' and (coalesce(json_type(doc, '$.data.attributes.last_submission_date'), 'NULL') <> 'NULL' and json_type(doc, '$.data.attributes.last_submission_date') not in ('BIGINT', 'UBIGINT'))) as bad_date,
+             or ((coalesce(json_type(doc, '$.data.attributes.last_submission_date'), 'NULL') <> 'NULL' and json_type(doc, '$.data.attributes.last_submission_date') not in ('BIGINT', 'UBIGINT'))) as bad_date,
            case when (coalesce(json_type(doc, '$.data.attributes.first_submission_date'), 'NULL') <> 'NULL' and not (json_type(doc, '$.data.attributes.first_submission_date') in ('BIGINT', 'UBIGINT', 'DOUBLE') and try_cast(json_extract(doc, '$.data.attributes.first_submission_date') as double) = 0) and not (json_type(doc, '$.data.attributes.first_submission_date') = 'VARCHAR' and json_extract_string(doc, '$.data.attributes.first_submission_date') = '') and not (json_type(doc, '$.data.attributes.first_submission_date') = 'BOOLEAN' and try_cast(json_extract(doc, '$.data.attributes.first_submission_date') as boolean) = false) and not (json_type(doc, '$.data.attributes.first_submission_date') = 'ARRAY' and json_array_length(doc, '$.data.attributes.first_submission_date') = 0) and not (json_type(doc, '$.data.attributes.first_submission_date') = 'OBJECT' and len(json_keys(doc, '$.data.attributes.first_submission_date')) = 0)) then case when json_type(doc, '$.data.attributes.first_submission_date') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(doc, '$.data.attributes.first_submission_date') as bigint) end else case when (coalesce(json_type(doc, '$.data.attributes.first_seen_itw_date'), 'NULL') <> 'NULL' and not (json_type(doc, '$.data.attributes.first_seen_itw_date') in ('BIGINT', 'UBIGINT', 'DOUBLE') and try_cast(json_extract(doc, '$.data.attributes.first_seen_itw_date') as double) = 0) and not (json_type(doc, '$.data.attributes.first_seen_itw_date') = 'VARCHAR' and json_extract_string(doc, '$.data.attributes.first_seen_itw_date') = '') and not (json_type(doc, '$.data.attributes.first_seen_itw_date') = 'BOOLEAN' and try_cast(json_extract(doc, '$.data.attributes.first_seen_itw_date') as boolean) = false) and not (json_type(doc, '$.data.attributes.first_seen_itw_date') = 'ARRAY' and json_array_length(doc, '$.data.attributes.first_seen_itw_date') = 0) and not (json_type(doc, '$.data.attributes.first_seen_itw_date') = 'OBJECT' and len(json_keys(doc, '$.data.attributes.first_seen_itw_date')) = 0)) then case when json_type(doc, '$.data.attributes.first_seen_itw_date') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(doc, '$.data.attributes.first_seen_itw_date') as bigint) end else case when json_type(doc, '$.data.attributes.creation_date') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(doc, '$.data.attributes.creation_date') as bigint) end end end as first_s,
            case when (coalesce(json_type(doc, '$.data.attributes.last_analysis_date'), 'NULL') <> 'NULL' and not (json_type(doc, '$.data.attributes.last_analysis_date') in ('BIGINT', 'UBIGINT', 'DOUBLE') and try_cast(json_extract(doc, '$.data.attributes.last_analysis_date') as double) = 0) and not (json_type(doc, '$.data.attributes.last_analysis_date') = 'VARCHAR' and json_extract_string(doc, '$.data.attributes.last_analysis_date') = '') and not (json_type(doc, '$.data.attributes.last_analysis_date') = 'BOOLEAN' and try_cast(json_extract(doc, '$.data.attributes.last_analysis_date') as boolean) = false) and not (json_type(doc, '$.data.attributes.last_analysis_date') = 'ARRAY' and json_array_length(doc, '$.data.attributes.last_analysis_date') = 0) and not (json_type(doc, '$.data.attributes.last_analysis_date') = 'OBJECT' and len(json_keys(doc, '$.data.attributes.last_analysis_date')) = 0)) then case when json_type(doc, '$.data.attributes.last_analysis_date') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(doc, '$.data.attributes.last_analysis_date') as bigint) end else case when json_type(doc, '$.data.attributes.last_modification_date') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(doc, '$.data.attributes.last_modification_date') as bigint) end end as last_s,
            case when json_type(doc, '$.data.attributes.last_submission_date') in ('BIGINT', 'UBIGINT') then try_cast(json_extract(doc, '$.data.attributes.last_submission_date') as bigint) end as submitted_s,

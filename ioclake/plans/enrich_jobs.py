@@ -24,7 +24,7 @@ def enrich_sightings(spark: SparkSession, base: str) -> DataFrame:
 def lookup_worklist(spark: SparkSession, base: str) -> DataFrame:
     """Indicators still needing a lookup; written as the work-list table and returned."""
     t = Inputs(spark, base)
-    path = session.output_path(spark, "worklist")
+    path = session.folder_output_path(spark, base, "worklist")
     enrich.lookup_worklist(t.queryable(), t.cache()).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -183,7 +183,7 @@ def result_records(spark: SparkSession, base: str) -> DataFrame:
 def write_result_log(spark: SparkSession, base: str) -> DataFrame:
     """Write the JSON-lines result log of the session and return it read back."""
     t = Inputs(spark, base)
-    path = session.output_path(spark, "logs", SESSION_NAME)
+    path = session.folder_output_path(spark, base, "logs", SESSION_NAME)
     export.write_result_log(full_results(t), path)
     return export.read_result_log(spark, path)
 
@@ -191,7 +191,7 @@ def write_result_log(spark: SparkSession, base: str) -> DataFrame:
 def write_bundles(spark: SparkSession, base: str, shards: int = 1) -> DataFrame:
     """Write the session's STIX bundle(s) and return per-shard object counts read back."""
     t = Inputs(spark, base)
-    path = session.output_path(spark, "bundles", SESSION_NAME)
+    path = session.folder_output_path(spark, base, "bundles", SESSION_NAME)
     res = full_results(t)
     export.write_bundles(res, export.to_indicators(res, SESSION_AS_OF), path, SESSION_NAME, SESSION_AS_OF, shards)
     return export.read_bundle_counts(spark, path)
@@ -244,7 +244,7 @@ def folder_enrichment_session(spark: SparkSession, base: str) -> DataFrame:
         # Nothing to read: the session ends without writing any output.
         zeros = [tuple(0 for _ in SUMMARY_COLUMNS)]
         return spark.createDataFrame(zeros, ", ".join(f"{c} bigint" for c in SUMMARY_COLUMNS))
-    out = session.output_path(spark, "sessions", SESSION_NAME)
+    out = session.folder_output_path(spark, base, "sessions", SESSION_NAME)
     res = full_results(t)
     results_path = f"{out}/results"
     res.write.mode("overwrite").parquet(results_path)

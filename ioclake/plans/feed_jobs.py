@@ -36,8 +36,10 @@ def route_feeds(spark: SparkSession, base: str) -> DataFrame:
 
 
 def invalid_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Quarantine list: documents that cannot be parsed or used, with a reason."""
-    return quarantine(Inputs(spark, base))
+    """Write the quarantine table: documents that cannot be parsed or used, with a reason."""
+    path = session.folder_output_path(spark, base, "invalid_documents")
+    quarantine(Inputs(spark, base)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def quarantine(t: Inputs) -> DataFrame:
@@ -130,8 +132,8 @@ def feed_sightings_load(spark: SparkSession, base: str) -> DataFrame:
     rows.  Returns the sightings read back.
     """
     t = Inputs(spark, base)
-    sightings_path = session.output_path(spark, "sightings")
-    quarantine_path = session.output_path(spark, "quarantine")
+    sightings_path = session.folder_output_path(spark, base, "sightings")
+    quarantine_path = session.folder_output_path(spark, base, "quarantine")
     table = (t.sightings().join(t.ranked_files(), "source_file")
              .withColumn("endpoint", extract.endpoint_for(F.col("ioc_type")))
              .select("source_file", "feed_rank", "ioc_type", "ioc_key", "ioc", "endpoint", *POS_COLUMNS))

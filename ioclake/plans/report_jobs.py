@@ -47,7 +47,8 @@ def score_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def resolve_seen_times(spark: SparkSession, base: str) -> DataFrame:
     """First-seen, last-seen and last-submission times of each successful report."""
     return _successes(Inputs(spark, base)).select(
-        "endpoint", "ioc_key", "fetched_at", "first_seen", "last_seen", "last_submission_date")
+        "endpoint", "ioc_key", "fetched_at", "first_seen", "last_seen",
+        F.col("submitted_at").alias("last_submission_date"))
 
 
 def engine_detections(spark: SparkSession, base: str) -> DataFrame:
@@ -101,8 +102,8 @@ def report_cache_load(spark: SparkSession, base: str) -> DataFrame:
     Both tables are overwritten on a rerun.  Returns the cache read back.
     """
     t = Inputs(spark, base)
-    records_path = session.output_path(spark, "report_records")
-    cache_path = session.output_path(spark, "report_cache")
+    records_path = session.folder_output_path(spark, base, "report_records")
+    cache_path = session.folder_output_path(spark, base, "report_cache")
     records = t.normalized_attempts().select(
         "endpoint", "ioc_key", "fetched_at", "http_status", "query_success", "error_kind", "error",
         "malicious", "raw_score", "first_seen", "last_seen", "n_detections", "tags", "body")
@@ -128,7 +129,7 @@ def merge_report_cache(spark: SparkSession, base: str) -> DataFrame:
     batches = [records.where(F.col("fetched_at") < start),
                records.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < split)),
                records.where(F.col("fetched_at") >= split)]
-    root = session.output_path(spark, "merged_cache")
+    root = session.folder_output_path(spark, base, "merged_cache")
     path = f"{root}/v0"
     enrich.build_cache(batches[0], keep_order=True).write.mode("overwrite").parquet(path)
     for version, batch in enumerate([batches[1], batches[2], batches[2]], start=1):

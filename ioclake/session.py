@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings every job needs: UTC rendering of times, and JSON documents whose
@@ -72,6 +74,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return _join(output_root(spark), *parts)
 
 
+def folder_tag(base: str) -> str:
+    """Short name of an input folder, which keeps the outputs of different folders apart."""
+    return hashlib.sha1(base.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def folder_output_path(spark: SparkSession, base: str, *parts: str) -> str:
+    """Where jobs over the input folder ``base`` write a table; a rerun over the same folder replaces it."""
+    return output_path(spark, *parts, folder_tag(base))
+
+
 def job_table_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for an intermediate table of one job, under the shared
     checkpoint folder, so that executors on any node can read it back."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ioclake import schemas
 
-SPLIT_SHIFT = 24  # lines per input split stay below 2**24
+SPLIT_SHIFT = 1  # a line takes a byte at least, so a split has no more lines than bytes
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

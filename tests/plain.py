@@ -187,7 +187,7 @@ def normalize(endpoint: str, status, body: str | None) -> dict:
 
     first = chosen(["first_submission_date", "first_seen_itw_date", "creation_date"])
     last = chosen(["last_analysis_date", "last_modification_date"])
-    sub = _get(attrs, "last_submission_date") if endpoint == "files" else None
+    sub = _get(attrs, "last_submission_date")
     for v in (first, last, sub):
         if v is not None and not _is_int(v):
             return {"ok": False, "kind": "normalization"}
