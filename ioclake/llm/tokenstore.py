@@ -35,7 +35,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 15
 CHUNK_IDS = 1 << 19
-ENCODE_BYTES = 1 << 22
+ENCODE_BYTES = 1 << 20
 
 _CHUNKS = pa.schema([
     ("shard", pa.int32()), ("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())),

@@ -11,7 +11,7 @@ from itertools import chain, islice
 
 import numpy as np
 
-MOST_WORDS = 1 << 20  # words remembered at a time; then the memory starts afresh
+MOST_WORDS = 1 << 18  # words remembered at a time; then the memory starts afresh
 
 
 class _Numbers(dict):
