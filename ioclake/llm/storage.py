@@ -17,7 +17,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     executors that computed it, and never computes it again.
     """
     path = session.job_table_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
