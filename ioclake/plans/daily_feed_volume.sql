@@ -110,8 +110,13 @@ days as (
     select d.day, count(distinct (c.ioc_type, c.ioc_key)) as n_keys
     from candidates c join days d on c.source_file = d.source_file and c.pos_doc = d.doc_no
     group by d.day
+), first_days as (
+    select source_file, min(day) as day from days group by source_file
+), new_files as (
+    select day, count(*) as n_new_files from first_days group by day
 )
 select d.day, count(*) as n_docs, count(*) filter (where d.format = 'invalid') as n_invalid,
-       count(distinct d.source_file) as n_files, coalesce(any_value(k.n_keys), 0) as n_keys
-from days d left join day_keys k on d.day = k.day
+       count(distinct d.source_file) as n_files,
+       coalesce(any_value(n.n_new_files), 0) as n_new_files, coalesce(any_value(k.n_keys), 0) as n_keys
+from days d left join day_keys k on d.day = k.day left join new_files n on d.day = n.day
 group by d.day

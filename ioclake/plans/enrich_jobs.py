@@ -37,10 +37,12 @@ def attribute_reuse(spark: SparkSession, base: str) -> DataFrame:
 
 def malicious_ioc_spread(spark: SparkSession, base: str) -> DataFrame:
     """Malicious indicators in the feeds with their detection ratio and number of files."""
-    r = Inputs(spark, base).results().where(F.col("query_success") & F.col("malicious"))
-    return (r.groupBy("ioc_type", "ioc_key")
-            .agg(F.first("ioc").alias("ioc"), F.first("raw_score").alias("raw_score"),
-                 F.count(F.lit(1)).alias("n_files")))
+    t = Inputs(spark, base)
+    # Sightings shrink to one row per indicator first, so a popular one meets the cache once.
+    first = F.min(F.struct(feed_order_key(F.col("source_file")).alias("order"), F.col("ioc").alias("ioc")))
+    keys = t.queryable().groupBy("ioc_type", "ioc_key", "endpoint").agg(first.alias("first"), F.count(F.lit(1)).alias("n_files"))
+    malicious = enrich.successes(t.cache()).where("malicious").select(*enrich.CACHE_KEY, "raw_score")
+    return keys.join(malicious, enrich.CACHE_KEY).select("ioc_type", "ioc_key", "first.ioc", "raw_score", "n_files")
 
 
 def verdict_breakdown(spark: SparkSession, base: str) -> DataFrame:

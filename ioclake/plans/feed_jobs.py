@@ -109,20 +109,23 @@ def feed_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_feed_volume(spark: SparkSession, base: str) -> DataFrame:
-    """Per UTC landing day: documents, invalid documents, files and distinct indicators."""
+    """Per UTC landing day: documents, invalid documents, files, files not seen before and distinct indicators."""
     t = Inputs(spark, base)
     docs = routed_documents(t).withColumn("day", F.to_date("landed_at"))
     per_day = (docs.groupBy("day")
                .agg(F.count(F.lit(1)).alias("n_docs"),
                     F.count_if(F.col("format") == route.FORMAT_INVALID).alias("n_invalid"),
                     F.count_distinct("source_file").alias("n_files")))
+    new_files = (docs.groupBy("source_file").agg(F.min("day").alias("day"))
+                 .groupBy("day").agg(F.count(F.lit(1)).alias("n_new_files")))
     doc_day = docs.select("source_file", F.col("doc_no").alias("pos_doc"), "day")
     keys = (t.candidates().select("source_file", "pos_doc", "ioc_type", "ioc_key").distinct()
             .join(doc_day, ["source_file", "pos_doc"])
             .select("day", "ioc_type", "ioc_key").distinct()
             .groupBy("day").agg(F.count(F.lit(1)).alias("n_keys")))
-    return (per_day.join(keys, "day", "left")
-            .select("day", "n_docs", "n_invalid", "n_files", F.coalesce("n_keys", F.lit(0)).alias("n_keys")))
+    return (per_day.join(new_files, "day", "left").join(keys, "day", "left")
+            .select("day", "n_docs", "n_invalid", "n_files", F.coalesce("n_new_files", F.lit(0)).alias("n_new_files"),
+                    F.coalesce("n_keys", F.lit(0)).alias("n_keys")))
 
 
 def feed_sightings_load(spark: SparkSession, base: str) -> DataFrame:
