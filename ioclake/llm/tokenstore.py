@@ -166,8 +166,10 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 def summary(spark: SparkSession, path: str) -> DataFrame:
     """Per stored document: position in the whole id sequence, length and checksum of its ids."""
-    found = read_store(spark, path).mapInArrow(
-        _digest, "shard int, chunk long, doc_id long, offset long, n_tokens long, ids_crc32 long")
+    # Decoded and summed up in one Python pass, so the ids themselves never enter the JVM.
+    found = spark.read.schema(_CHUNKS_DDL).parquet(f"{path}/chunks").mapInArrow(
+        lambda batches: _digest(_decode(batches)),
+        "shard int, chunk long, doc_id long, offset long, n_tokens long, ids_crc32 long")
     index = spark.read.parquet(f"{path}/index").select("shard", "chunk", F.col("start").alias("chunk_start"))
     return found.join(index, ["shard", "chunk"]).select(
         "doc_id", (F.col("chunk_start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
