@@ -116,3 +116,29 @@ def test_lines_keep_the_first_of_each_group(spark):
                                       lines.repeated_lines])
 def test_empty_tables(spark, operator):
     assert operator(empty(spark)).count() == 0
+
+
+def line_shingles(line):
+    return {line[i:i + lines.SHINGLE] for i in range(max(1, len(line) - lines.SHINGLE + 1))}
+
+
+def test_every_link_of_a_band_is_found(spark, monkeypatch):
+    """Several families that share one band, in chains whose ends are not similar to each other."""
+    monkeypatch.setattr(lines, "LEADERS", 2)
+    texts = [prose(500 + family, 60)[30 * step:30 * step + 250] for family in range(4) for step in range(5)]
+    sets = [line_shingles(t) for t in texts]
+    linked = lambda i, j: len(sets[i] & sets[j]) / len(sets[i] | sets[j]) >= 0.7
+    expected = groups([(i,) for i in range(len(texts))], linked)
+    assert 1 < len(set(expected)) < len(texts)
+    keys = spark.createDataFrame([(i, [hash(s) for s in sorted(x)]) for i, x in enumerate(sets)],
+                                 "key long, shingles array<long>")
+    members = keys.selectExpr("7L as band", "key", "0L as a", f"{len(texts) - 1}L as b")
+    found = {r.node: r.component for r in lines.groups_of_bands(members, keys, 0.7).collect()}
+    assert [found.get(i, i) for i in range(len(texts))] == expected
+
+
+def test_long_lines_without_spaces_meet_their_near_copies(spark):
+    base = "".join(chr(0x4E00 + i * i % 5_003) for i in range(400))
+    texts = [base, base[:200] + "改" + base[201:], base[::-1], "ab" * 900, "ab" * 901]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.first_doc_id) for r in lines.repeated_lines(docs).collect()} == {(1, 0), (4, 3)}
