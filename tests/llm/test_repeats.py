@@ -130,8 +130,7 @@ def test_every_link_of_a_band_is_found(spark, monkeypatch):
     linked = lambda i, j: len(sets[i] & sets[j]) / len(sets[i] | sets[j]) >= 0.7
     expected = groups([(i,) for i in range(len(texts))], linked)
     assert 1 < len(set(expected)) < len(texts)
-    keys = spark.createDataFrame([(i, [hash(s) for s in sorted(x)]) for i, x in enumerate(sets)],
-                                 "key long, shingles array<long>")
+    keys = spark.createDataFrame(list(enumerate(texts)), "key long, line string")
     members = keys.selectExpr("7L as band", "key", "0L as a", f"{len(texts) - 1}L as b")
     found = {r.node: r.component for r in lines.groups_of_bands(members, keys, 0.7).collect()}
     assert [found.get(i, i) for i in range(len(texts))] == expected
