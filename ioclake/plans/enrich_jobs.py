@@ -83,7 +83,7 @@ def feed_timeliness(spark: SparkSession, base: str) -> DataFrame:
     carried by every feed never lands in one task.
     """
     t = Inputs(spark, base)
-    cands = extract.extract_iocs(t.routed(), types=extract.QUERYABLE_TYPES, carry=("landed_at",))
+    cands = t.selected(extract.extract_iocs(t.routed(), types=extract.QUERYABLE_TYPES, carry=("landed_at",)))
     landed = cands.groupBy("source_file", "ioc_type", "ioc_key").agg(F.min("landed_at").alias("landed_at"))
     firsts = (landed.groupBy("ioc_type", "ioc_key")
               .agg(F.count(F.lit(1)).alias("n_files"),

@@ -22,12 +22,13 @@ def scan_feeds(spark: SparkSession, base: str) -> DataFrame:
 
 def routed_documents(t: Inputs) -> DataFrame:
     """One row per selected document with its format; repeats collapse on small rows."""
-    return (t.routed()
-            .select("source_file", "doc_no", "format", "invalid_reason",
-                    F.octet_length("content").cast("long").alias("n_bytes"), "landed_at")
-            .groupBy("source_file", "doc_no")
-            .agg(F.first("format").alias("format"), F.first("invalid_reason").alias("invalid_reason"),
-                 F.first("n_bytes").alias("n_bytes"), F.min("landed_at").alias("landed_at")))
+    return t.selected(
+        t.routed()
+        .select("source_file", "doc_no", "format", "invalid_reason",
+                F.octet_length("content").cast("long").alias("n_bytes"), "landed_at")
+        .groupBy("source_file", "doc_no")
+        .agg(F.first("format").alias("format"), F.first("invalid_reason").alias("invalid_reason"),
+             F.first("n_bytes").alias("n_bytes"), F.min("landed_at").alias("landed_at")))
 
 
 def route_feeds(spark: SparkSession, base: str) -> DataFrame:
@@ -49,12 +50,14 @@ def quarantine(t: Inputs) -> DataFrame:
 
 def extract_json_iocs(spark: SparkSession, base: str) -> DataFrame:
     """Hash and IPv4 string values of generic JSON documents, in document order."""
-    return extract.extract_json_iocs(Inputs(spark, base).routed()).distinct()
+    t = Inputs(spark, base)
+    return t.selected(extract.extract_json_iocs(t.routed()).distinct())
 
 
 def select_indicators(spark: SparkSession, base: str) -> DataFrame:
     """Indicator objects with a pattern, unnested from bundles."""
-    return extract.select_indicators(Inputs(spark, base).routed()).distinct()
+    t = Inputs(spark, base)
+    return t.selected(extract.select_indicators(t.routed()).distinct())
 
 
 def extract_iocs(spark: SparkSession, base: str) -> DataFrame:

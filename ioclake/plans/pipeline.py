@@ -81,15 +81,26 @@ class Inputs:
 
     # ---------------------------------------------------------- feeds
     def routed(self) -> DataFrame:
-        """Selected documents with their parsed value and format (repeats kept)."""
-        return route.route_feeds(feeds.selected_docs(self.feed_files, self.feed_docs))
+        """Documents at feed paths with their parsed value and format (repeats kept).
+
+        Pass what is made of them through ``selected``: choosing files on those
+        small rows keeps the documents' text out of the join's shuffle.
+        """
+        return route.route_feeds(self.feed_docs.where(feeds.is_feed_path(F.col("source_file"))))
+
+    def selected(self, rows: DataFrame) -> DataFrame:
+        """Rows whose ``source_file`` is a selected file."""
+        # The files are distinct, so this equals a semi-join, which the optimizer
+        # would move below the extraction again.
+        return rows.join(feeds.selected_files(self.feed_files), "source_file").select(*rows.columns)
 
     def candidates(self, distinct: bool = False) -> DataFrame:
-        return extract.extract_iocs(self.routed(), distinct=distinct)
+        return self.selected(extract.extract_iocs(self.routed(), distinct=distinct))
 
     def sightings(self) -> DataFrame:
         """dedupe_sightings over all selected documents (checkpointed once per job)."""
-        return self._checkpointed(("sightings",), lambda: extract.dedupe_sightings(self.candidates()))
+        return self._checkpointed(("sightings",), lambda: self.selected(
+            extract.dedupe_sightings(extract.extract_iocs(self.routed()))))
 
     def queryable(self) -> DataFrame:
         return extract.queryable_sightings(self.sightings())

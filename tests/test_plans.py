@@ -4,10 +4,11 @@ gathers an unbounded input into one partition."""
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
-from ioclake.plans import enrich_jobs, feed_jobs, list_jobs, report_jobs
+from ioclake.plans import enrich_jobs, feed_jobs, list_jobs, pipeline, report_jobs
 from tests.conftest import data_dir
 
 FORBIDDEN = [
@@ -64,3 +65,22 @@ def test_intermediate_tables_have_clean_plans(spark):
         for node in FORBIDDEN:
             assert node not in plan, f"{name}: {node}"
         assert _unbounded_gathers(plan) == [], name
+
+
+def test_document_text_stays_out_of_shuffles(spark, monkeypatch, scratch_dir):
+    """However large the list of files, only what was extracted moves to be joined with it."""
+    folder = f"{scratch_dir}/one_feed"
+    spark.range(1).selectExpr("'a.json' as source_file").write.parquet(f"{folder}/feed_files.parquet")
+    spark.range(1).selectExpr("'a.json' as source_file", "1L as doc_no", "'[]' as content", "current_timestamp() as landed_at"
+                              ).write.parquet(f"{folder}/feed_docs.parquet")
+    monkeypatch.setattr(pipeline, "spread", lambda df: df)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (feed_jobs.route_feeds, feed_jobs.extract_iocs, feed_jobs.extract_json_iocs, feed_jobs.select_indicators):
+            plan = job(spark, folder)._jdf.queryExecution().explainString(
+                spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+            moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+            assert moved and not any(re.search(r"\b(content|doc)#", columns) for columns in moved)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
