@@ -141,3 +141,10 @@ def test_long_lines_without_spaces_meet_their_near_copies(spark):
     texts = [base, base[:200] + "改" + base[201:], base[::-1], "ab" * 900, "ab" * 901]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {(r.doc_id, r.first_doc_id) for r in lines.repeated_lines(docs).collect()} == {(1, 0), (4, 3)}
+
+
+def test_lines_that_repeat_their_own_text_meet_shorter_ones(spark):
+    line = prose(41, 60)[:199]
+    texts = ["-" * 250, "-" * 345, line, f"{line} {line}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.first_doc_id) for r in lines.repeated_lines(docs).collect()} == {(1, 0), (3, 2)}
