@@ -109,6 +109,22 @@ def test_licence_notices_are_found_and_other_text_is_not(spark):
     assert found == {(i, 1, ("mit", "apache", "reserved")[i % 3]) for i in range(30)}
 
 
+def test_wrapped_notices_and_short_forms_are_found(spark):
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General "
+           "Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n"
+           "# (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+           "following conditions\nare met:")
+    narrow = "\n".join("Permission is hereby granted, free of charge, to any person obtaining a copy of this software".split())
+    notices = [(gpl, "gpl"), (bsd, "bsd"), (narrow, "mit"), ("Licensed under the GPL v3.", "gpl"), ("License: MIT", "mit"),
+               ("Distributed under the terms of the\nMozilla Public License.", "mozilla"),
+               ("Released under the MIT License.", "mit"), ("Licensed under the terms agreed below.", None)]
+    rows = [(i, f"{prose(i, 20)}\n\n{notices[i][0]}\n{prose(i + 500, 9)}" if i < len(notices) else prose(i, 30)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in licences.find_licences(docs).collect())
+    assert found == [(i, 2, family) for i, (_, family) in enumerate(notices) if family]
+
+
 def test_shortage_goes_to_siblings_first(spark):
     rows = [("a", "x", 10, 100), ("a", "y", 10, 1_000), ("b", "x", 10, 10_000), ("b", None, 10, 10_000), ("c", "x", 1, 0)]
     leaves = spark.createDataFrame(rows, "lang string, source string, n_docs long, n_tokens long")
