@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ioclake.llm import decontaminate, jaccard, language, mixing, tokenstore
 from ioclake.llm.storage import written
 
-LEAST_SHARE = 0.5  # of a document's text that its language must cover
+LEAST_SHARE = 0.5  # of a document's text that must be in known languages
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are written mainly in one known language."""
+    """Keep documents that are written mainly in known languages, one or several."""
     model = language.train(docs.where(~language.held_out(docs["doc_id"])))
     found = language.identify(docs, model)
-    return found.where((found["lang_pred"] != language.UNDETERMINED) & (found["score"] >= LEAST_SHARE)).select("row.*")
+    return found.where((found["lang_pred"] != language.UNDETERMINED) & (found["confidence"] >= LEAST_SHARE)).select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Every word is scored for every learned language from its letter n-grams. The
 script of a word narrows its languages to those seen in that script. The best
 labelling of a whole text is the Viterbi path over its words, where each change
 of language costs ``SWITCH_PENALTY``; the language that covers most of the text
-is the text's language.
+is the text's language. A second path tells words of the learned languages from
+those of any other, by how likely their n-grams are at all.
 """
 
 from __future__ import annotations
@@ -55,42 +56,79 @@ def _features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return two, four >> np.uint32(16)
 
 
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    return np.log((counts + 0.5) / (counts.sum(1, keepdims=True) + 0.5 * _TABLE))
+
+
+def _least_likely(halves: list[np.ndarray]) -> np.ndarray:
+    """Mean log-likelihood of an n-gram, per language, from which a text counts as written in it.
+
+    ``halves`` has the n-gram counts (half, language, n-gram) of each table. One half of the labelled
+    documents is scored by the other: the level lies midway between the language's own documents and the
+    likeliest of the other languages, or n-grams never seen if there is no other.
+    """
+    own, other = 0.0, 0.0
+    for fitted, asked in halves:
+        logs = _log_shares(fitted)
+        asked = np.where(asked.sum(1, keepdims=True) > 0, asked, fitted)
+        means = asked @ logs.T / np.maximum(asked.sum(1, keepdims=True), 1)  # language of the text x of the model
+        own = own + means.diagonal()
+        other = other + (np.where(np.eye(len(means), dtype=bool), -np.inf, means) if len(means) > 1 else logs.min(1)[None])
+    return (own + other.max(0)) / 2
+
+
 class Model:
-    """Scores of letter n-grams per language, and the scripts each language is written in."""
+    """Scores of letter n-grams per language, and the scripts each language is written in.
+
+    ``two`` and ``four`` have the n-gram counts of two halves of the documents: half, language, n-gram.
+    """
 
     def __init__(self, languages: list[str], two: np.ndarray, four: np.ndarray, scripts: np.ndarray):
         self.languages = languages
         self.tables = []
-        for counts in (two, four):
-            logs = np.log((counts + 0.5) / (counts.sum(1, keepdims=True) + 0.5 * _TABLE))
-            self.tables.append(np.ascontiguousarray((logs - logs.mean(0)).T.astype(np.float32)))
+        self.least_likely = _least_likely([two, four])
+        for counts in (two.sum(0), four.sum(0)):
+            logs = _log_shares(counts)
+            # The last column is the mean, which makes likelihoods of the differences from it.
+            self.tables.append(np.ascontiguousarray(np.vstack([logs - logs.mean(0), logs.mean(0)]).T.astype(np.float32)))
         share = scripts / np.maximum(scripts.sum(1, keepdims=True), 1)
         known = (share >= SCRIPT_SHARE).T
         known[0] = True
         self.learned_scripts = known.any(1)
         self.script_scores = np.where(known | ~known.any(1, keepdims=True), 0, WRONG_SCRIPT).astype(np.float32)
 
-    def word_scores(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Score of every word (row) for every language (column)."""
+    def word_scores(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Score of every word (row) for every language (column), and how far it is above the least likely text of each."""
         two, four = _features(data)
         # A word's n-grams include the one that ends in the space behind it.
         edges = np.empty(2 * len(starts), np.int64)
         edges[0::2], edges[1::2] = starts, np.minimum(ends + 1, len(data))
         edges = np.minimum(edges, len(data) - 1)
-        scores = np.add.reduceat(self.tables[0][two] + self.tables[1][four], edges, axis=0)[0::2]
+        sums = np.add.reduceat(self.tables[0][two] + self.tables[1][four], edges, axis=0)[0::2]
+        scores = np.ascontiguousarray(sums[:, :-1])
+        above = scores + sums[:, -1:] - (ends + 1 - starts)[:, None] * self.least_likely
         scripts = np.maximum.reduceat(_SCRIPTS[data], starts)
         scores[~self.learned_scripts[scripts]] = 0  # no evidence for any language
-        return scores + self.script_scores[scripts]
+        return scores + self.script_scores[scripts], above + self.script_scores[scripts]
 
 
 def _counter(key: tuple, table: pa.Table) -> pa.Table:
     """n-gram and script counts of one language's sample."""
-    two, four, scripts = np.zeros(_TABLE, np.int64), np.zeros(_TABLE, np.int64), np.zeros(256, np.int64)
+    two, four = np.zeros((2, _TABLE), np.int64), np.zeros((2, _TABLE), np.int64)
+    scripts, seen = np.zeros(256, np.int64), 0
     for batch in pieces(iter(table.to_batches()), "text", _BATCH_BYTES):
-        data, _ = _letters(batch.column("text"))
-        for total, ids in zip((two, four), _features(data)):
-            total += np.bincount(ids, minlength=_TABLE)
-        scripts += np.bincount(data, minlength=256)
+        rows = np.arange(seen, seen + batch.num_rows)
+        seen += batch.num_rows
+        for half in (0, 1):
+            texts = batch.column("text").filter(pa.array(rows % 2 == half))
+            if not len(texts):
+                continue
+            data, _ = _letters(texts)
+            ids = _features(data)
+            in_words = ids[0] != 0x2020  # not between two spaces
+            for total, grams in zip((two, four), ids):
+                total[half] += np.bincount(grams[in_words], minlength=_TABLE)
+            scripts += np.bincount(data, minlength=256)
     by_script = np.bincount(_SCRIPTS, scripts, _N_SCRIPTS).astype(np.int64)
     by_script[0] = 0
     return pa.table({"lang": [key[0].as_py()], "two": [two.tobytes()], "four": [four.tobytes()],
@@ -115,7 +153,8 @@ def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model | None:
             .applyInArrow(_counter, "lang string, two binary, four binary, scripts binary").collect())
     rows.sort(key=lambda r: (-sizes[r.lang], r.lang))
     stack = lambda name: np.stack([np.frombuffer(r[name], np.int64) for r in rows])
-    return Model([r.lang for r in rows], stack("two"), stack("four"), stack("scripts"))
+    halves = lambda name: stack(name).reshape(len(rows), 2, _TABLE).swapaxes(0, 1)
+    return Model([r.lang for r in rows], halves("two"), halves("four"), stack("scripts"))
 
 
 def _best_before(scores: np.ndarray, firsts: np.ndarray, n_slices: np.ndarray, penalty: float) -> np.ndarray:
@@ -176,10 +215,16 @@ def _labeller(shared):
             first = np.searchsorted(starts, offsets)
             counts = np.diff(first)
             n = batch.num_rows
-            langs, scores, spans = [UNDETERMINED] * n, [0.0] * n, [[] for _ in range(n)]
+            langs, scores, known, spans = [UNDETERMINED] * n, [0.0] * n, [0.0] * n, [[] for _ in range(n)]
             if len(starts) and model:
-                path = viterbi(model.word_scores(data, starts, ends), counts)
+                by_language, above = model.word_scores(data, starts, ends)
+                path = viterbi(by_language, counts)
                 text = np.repeat(np.arange(n), counts)
+                above = above[np.arange(len(path)), path]
+                # Few words are no evidence against the learned languages: a text starts in them.
+                above[first[:-1][counts > 0]] += SWITCH_PENALTY
+                learned = viterbi(np.stack([above, np.zeros_like(above)], 1), counts) == 0
+                in_learned = np.bincount(text, (ends - starts) * learned, n)
                 covered = np.zeros((n, len(model.languages)))
                 np.add.at(covered, (text, path), ends - starts)
                 plain = np.concatenate([[0], np.cumsum(data < 128) - np.cumsum(data == 32)])
@@ -191,16 +236,17 @@ def _labeller(shared):
                 for k in np.flatnonzero((counts > 0) & has_letter).tolist():
                     best = int(covered[k].argmax())
                     langs[k], scores[k] = model.languages[best], float(covered[k][best] / covered[k].sum())
+                    known[k] = float(in_learned[k] / covered[k].sum())
                 for a, b in zip(new.tolist(), last.tolist()):
                     k = text[a]
                     if has_letter[k]:
                         spans[k].append({"first": a - int(first[k]), "last": b - int(first[k]),
                                          "lang": model.languages[path[a]]})
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(langs), pa.array(scores),
+                [batch.column("row"), pa.array(langs), pa.array(scores), pa.array(known),
                  pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()),
                                                      ("lang", pa.string())])))],
-                names=["row", "lang_pred", "score", "spans"])
+                names=["row", "lang_pred", "score", "confidence", "spans"])
 
     return label
 
@@ -209,17 +255,18 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
     """Predict the language of every row's ``text``.
 
     Returns all columns of ``docs`` as ``row``, with ``lang_pred``; ``score``,
-    the share of the text in that language; and ``spans``, the runs of words
-    (first, last exclusive) in one language. Words are runs of letters. A text
-    that is null or has no letter is ``und`` with score 0 and no spans, and so is
+    the share of the text in that language; ``confidence``, the share that is in
+    learned languages at all; and ``spans``, the runs of words (first, last
+    exclusive) in one language. Words are runs of letters. A text
+    that is null or has no letter is ``und`` with score and confidence 0 and no spans, and so is
     every text without a model. A text in a script that no language was learned
-    in gets the most frequent one.
+    in gets the most frequent one, with a confidence near 0.
     """
     columns = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"].alias("text"))
     row = columns.schema["row"].dataType.simpleString()
     return columns.mapInArrow(
         _labeller(docs.sparkSession.sparkContext.broadcast(model)),
-        f"row {row}, lang_pred string, score double, spans array<struct<first: bigint, last: bigint, lang: string>>")
+        f"row {row}, lang_pred string, score double, confidence double, spans array<struct<first: bigint, last: bigint, lang: string>>")
 
 
 def held_out(doc_id) -> F.Column:

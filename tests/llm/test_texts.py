@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ioclake.llm import decontaminate, language, licences, mixing, tokenstore, wordcache
 from tests.llm.corpora import documents, empty, prose
 
@@ -28,6 +29,17 @@ def test_languages_of_whole_and_mixed_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_only_texts_in_known_languages_stay(spark):
+    known = ["ka lo mi ren tos vu shal per dan ti", OTHER, "bru fi gol hax jun kep quo wim yez cro"]
+    rows = [(i, prose(i, 60, known[i % 3]), str(i % 3)) for i in range(240)]
+    mixed = " ".join(prose(700 + i, 100, k) for i, k in enumerate(known))
+    rows += [(1_000, mixed, None), (1_001, "漢字 かな " * 40, None), (1_002, prose(800, 80, "ñu äph öth üdd ëss çob îlk ôrv"), None),
+             (1_003, prose(801, 80, "aeg uith oyb iuf eocc ypp aodh"), None), (1_004, f"{prose(802, 80)} {'漢字 ' * 20}", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {*range(240), 1_000, 1_004}
+
+
 def test_viterbi_matches_the_plain_recursion():
     rng = np.random.default_rng(5)
     counts = np.array([3, 0, 700, 1, 256])
