@@ -1,9 +1,9 @@
 """Strict JSON parsing and string-token scanning of raw JSON text.
 
-``try_parse_json`` stops after the first complete value and ignores what
-follows.  A document is accepted only if it also parses when wrapped as the
-single member of an object and, separately, as the single element of an array:
-trailing text then lands inside the wrapper and fails one of the two parses.
+Building a variant recurses into the text, so a text of a few thousand nested
+lists would overflow the stack and end the JVM. Skipping over a value does not
+recurse. Texts are therefore judged by a parse that skips everything, and only
+those of moderate depth become variants.
 """
 
 from __future__ import annotations
@@ -16,23 +16,38 @@ from pyspark.sql import functions as F
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"\s*+:?'
 
 
-# The parser's defaults reject valid JSON with very long strings or numbers, or deep nesting.
+# The parser's defaults reject valid JSON with very long strings or numbers, or deep nesting, and accept single quotes.
 UNLIMITED = {"maxStringLen": "2147483647", "maxNumLen": "2147483647", "maxNestingDepth": "2147483647",
-             "allowNonNumericNumbers": "false"}
+             "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+VARIANT_DEPTH = 1000  # levels of nesting that a variant may have
+
+
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value, white space around it allowed.
+
+    False for trailing text, NaN, truncation, single quotes, a byte-order mark,
+    blank text and null. Any depth and length is fine. The text has to parse both
+    as a member of an object and as an element of a list: whatever follows its
+    first value can only fit one of the two.
+    """
+    def parses(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(before), text, F.lit(after))
+        options = {**UNLIMITED, "columnNameOfCorruptRecord": "corrupt"}
+        return F.from_json(wrapped, "absent string, corrupt string", options)["corrupt"].isNull()
+
+    return text.isNotNull() & parses('{"v":', "}") & parses('{"v":[', "]}")
+
+
+def parse_json(text: Column) -> Column:
+    """Variant of valid JSON text; null when it is nested deeper than ``VARIANT_DEPTH`` or too large for a variant."""
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    parsed = F.from_json(wrapped, "variant", {**UNLIMITED, "maxNestingDepth": str(VARIANT_DEPTH)})
+    return F.try_variant_get(parsed, "$.v", "variant")
 
 
 def strict_parse_json(text: Column) -> Column:
-    """Variant of ``text`` when it is exactly one JSON value (white space around
-    allowed); null for trailing text, NaN, truncation, a byte-order mark or blank text."""
-    wrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "variant", UNLIMITED)
-    value = F.try_variant_get(wrapped, "$.v", "variant")
-    listed = F.concat(F.lit("["), text, F.lit("]"))
-    # The length is null for invalid text, and also for text nested too deeply to count.
-    parsed = F.from_json(listed, "variant", UNLIMITED)
-    deep = (F.try_variant_get(parsed, "$[0]", "variant").isNotNull()
-            & F.try_variant_get(parsed, "$[1]", "variant").isNull())
-    single = F.coalesce(F.json_array_length(listed) == 1, deep)
-    return F.when(single, value)
+    """Variant of ``text`` when it is exactly one JSON value that a variant can hold, else null."""
+    return F.when(is_json(text), parse_json(text))
 
 
 def string_tokens(text: Column) -> Column:

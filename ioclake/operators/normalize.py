@@ -15,7 +15,8 @@ Error taxonomy (``error_kind``):
 ``rate_limited``          429
 ``not_found``             404
 ``http_error``            any other status except 200
-``unexpected``            200 whose body is not one JSON object, or whose
+``unexpected``            200 whose body is not one JSON object (or is nested
+                          over a thousand levels deep), or whose
                           ``data``, ``data.attributes`` or stats block is
                           present but null or not an object
 ``normalization``         a present analysis count is null or not an integer,
@@ -139,6 +140,12 @@ class _Obj:
     def is_integer(self, member: str) -> Column:
         return F.coalesce(self.k(member).isin(V.INTEGER_TYPES), F.lit(False))
 
+    def is_whole(self, member: str) -> Column:
+        """An integer of any size: beyond 64 bits they are decimals, beyond 38 digits doubles."""
+        k = self.k(member)
+        huge = k.isin("DOUBLE", "FLOAT") & (F.abs(F.try_variant_get(self.m(member), "$", "double")) >= 1e38)
+        return F.coalesce(k.isin(V.INTEGER_TYPES) | k.rlike(r"^DECIMAL\(\d+,0\)$") | huge, F.lit(False))
+
     def is_object(self, member: str) -> Column:
         return F.coalesce(self.k(member).startswith("OBJECT"), F.lit(False))
 
@@ -186,11 +193,11 @@ def epoch_to_timestamp(seconds: Column) -> Column:
 def _chosen(obj: _Obj, members: list[str]) -> tuple[Column, Column]:
     """(epoch seconds, is-bad) of the first truthy member, else the last one."""
     value = obj.long(members[-1])
-    bad = obj.present(members[-1]) & ~obj.is_null(members[-1]) & ~obj.is_integer(members[-1])
+    bad = obj.present(members[-1]) & ~obj.is_null(members[-1]) & ~obj.is_whole(members[-1])
     for m in reversed(members[:-1]):
         t = obj.truthy(m)
         value = F.when(t, obj.long(m)).otherwise(value)
-        bad = F.when(t, ~obj.is_integer(m)).otherwise(bad)
+        bad = F.when(t, ~obj.is_whole(m)).otherwise(bad)
     return value, bad
 
 
@@ -258,7 +265,7 @@ def _record_steps() -> tuple[list[dict[str, Column]], list]:
     first_s, first_bad = _chosen(a, ["first_submission_date", "first_seen_itw_date", "creation_date"])
     last_s, last_bad = _chosen(a, ["last_analysis_date", "last_modification_date"])
     sub_bad = (a.present("last_submission_date") & ~a.is_null("last_submission_date")
-               & ~a.is_integer("last_submission_date"))
+               & ~a.is_whole("last_submission_date"))
     bad_date = first_bad | last_bad | sub_bad
 
     kind = (F.when(~ok_status, F.col("error_kind"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ioclake import session
 from ioclake.functions import variant as V
-from ioclake.functions.jsontext import strict_parse_json
+from ioclake.functions.jsontext import UNLIMITED, is_json, parse_json
 from ioclake.functions.validate import strip_whitespace
 
 FORMAT_STIX = "stix"
@@ -28,11 +28,32 @@ def _objects_unusable(objects: Column) -> Column:
     return V.is_json_null(objects) | V.is_number(objects) | (k == "BOOLEAN")
 
 
+def _outline(content: Column) -> Column:
+    """Variant with what is read of a bundle, for valid JSON that is too deep or too large for a whole variant.
+
+    Members that are themselves too deep are left out. Other JSON gives an empty
+    object, since its values are read from the text. A bundle whose ``objects``
+    holds anything but objects keeps none of them here.
+    """
+    top = F.from_json(content, "type string, objects array<struct<type: string, pattern: string>>", UNLIMITED)
+    scalar = F.coalesce(F.from_json(content, "objects double", UNLIMITED)["objects"].isNotNull()
+                        | F.from_json(content, "objects boolean", UNLIMITED)["objects"].isNotNull(), F.lit(False))
+    objects = F.coalesce(top["objects"], F.array().cast("array<struct<type: string, pattern: string>>"))
+    bundle = content.rlike(r"\A\s*\{") & (top["type"] == "bundle")
+    text = (F.when(bundle & scalar, F.lit('{"type":"bundle","objects":0}'))
+            .when(bundle, F.to_json(F.struct(top["type"].alias("type"), objects.alias("objects"))))
+            .otherwise(F.lit("{}")))
+    return F.try_parse_json(text)
+
+
 def route_feeds(docs: DataFrame, content_col: str = "content") -> DataFrame:
-    """Add ``doc`` (parsed variant, null when invalid), ``format`` and ``invalid_reason``."""
+    """Add ``doc`` (parsed variant, null when invalid), ``format`` and ``invalid_reason``.
+
+    Of documents that no variant can hold, ``doc`` is an outline.
+    """
     session.configure(docs.sparkSession)
     content = F.col(content_col)
-    parsed = docs.withColumn("doc", strict_parse_json(content))
+    parsed = docs.withColumn("doc", F.when(is_json(content), F.coalesce(parse_json(content), _outline(content))))
     doc = F.col("doc")
     type_member = V.member(doc, "$.type")
     objects = V.member(doc, "$.objects")

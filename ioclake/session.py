@@ -81,7 +81,7 @@ def folder_tag(base: str) -> str:
 
 def folder_output_path(spark: SparkSession, base: str, *parts: str) -> str:
     """Where jobs over the input folder ``base`` write a table; a rerun over the same folder replaces it."""
-    return output_path(spark, *parts, folder_tag(base))
+    return output_path(spark, folder_tag(base), *parts)
 
 
 def job_table_path(spark: SparkSession, name: str) -> str:
