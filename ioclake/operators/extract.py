@@ -25,12 +25,17 @@ from ioclake.operators.route import FORMAT_JSON, FORMAT_STIX
 # One comparison: a supported object path (group 1) preceded by start, white
 # space, '[' or '('; the rest of the path; optional NOT; an operator; and a
 # value (group 2) in single or double quotes, or bare up to white space, ']' or ')'.
-COMPARISON = (
-    r"(?i)(?:^|[\s\[(])"
-    r"(file\s*:\s*hashes|ipv4-addr\s*:\s*value|x509-certificate\s*:\s*hashes|x-ja3-fingerprint\s*:\s*hash)"
-    r"[\w.'" + '"' + r"-]*(?:\s+NOT)?\s*(?:!=|<>|<=|>=|=)\s*"
-    r"('[^']*'|" + '"[^"]*"' + r"|[^\s\])]+)"
-)
+def _comparison(operators: str) -> str:
+    return (
+        r"(?i)(?:^|[\s\[(])"
+        r"(file\s*:\s*hashes|ipv4-addr\s*:\s*value|x509-certificate\s*:\s*hashes|x-ja3-fingerprint\s*:\s*hash)"
+        r"[\w.'" + '"' + r"-]*(?:\s+NOT)?\s*(?:" + operators + r")\s*"
+        r"('[^']*'|" + '"[^"]*"' + r"|[^\s\])]+)"
+    )
+
+
+COMPARISON = _comparison("!=|<>|<=|>=|=")
+RANGE_COMPARISON = _comparison("!=|<>|<=|>=|=|ISSUBSET")  # also finds address ranges
 
 # Object-path prefix (lower case, white space removed) -> indicator type.
 PATH_TYPES = {
@@ -46,10 +51,10 @@ TYPE_ORDER = {"hash": 0, "ip": 1, "cert_hash": 2, "ja3": 3}
 CANDIDATE_COLUMNS = ["source_file", "pos_doc", "pos_obj", "pos_term", "ioc_type", "ioc", "ioc_key"]
 
 
-def pattern_comparisons(pattern: Column) -> Column:
+def pattern_comparisons(pattern: Column, comparison: str = COMPARISON) -> Column:
     """``array<struct<path, raw>>`` of the comparisons of a pattern, in text order."""
-    paths = F.regexp_extract_all(pattern, F.lit(COMPARISON), 1)
-    raws = F.regexp_extract_all(pattern, F.lit(COMPARISON), 2)
+    paths = F.regexp_extract_all(pattern, F.lit(comparison), 1)
+    raws = F.regexp_extract_all(pattern, F.lit(comparison), 2)
     return F.zip_with(paths, raws, lambda p, r: F.struct(p.alias("path"), r.alias("raw")))
 
 
@@ -192,12 +197,15 @@ def has_supported_value(pattern: Column) -> Column:
 
 # ---------------------------------------------------------------- sightings
 
-def dedupe_sightings(candidates: DataFrame) -> DataFrame:
+def dedupe_sightings(candidates: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """One row per (source_file, ioc_type, ioc_key), spelling and position of the
-    smallest pos.  Map-side partial aggregation keeps hot keys cheap."""
+    smallest pos.  Map-side partial aggregation keeps hot keys cheap.
+
+    ``within`` names further columns to keep apart, such as a time interval.
+    Deduplicating the result again without them gives the same as doing it at once."""
     first = F.min(F.struct("pos_doc", "pos_obj", "pos_term", "ioc")).alias("f")
-    return (candidates.groupBy("source_file", "ioc_type", "ioc_key").agg(first)
-            .select("source_file", "ioc_type", "ioc_key", F.col("f.ioc").alias("ioc"),
+    return (candidates.groupBy("source_file", "ioc_type", "ioc_key", *within).agg(first)
+            .select("source_file", "ioc_type", "ioc_key", *within, F.col("f.ioc").alias("ioc"),
                     F.col("f.pos_doc").alias("pos_doc"), F.col("f.pos_obj").alias("pos_obj"),
                     F.col("f.pos_term").alias("pos_term")))
 

@@ -234,6 +234,20 @@ def session_summary(spark: SparkSession, base: str) -> DataFrame:
     return session_summary_of(t, res, export.to_indicators(res, SESSION_AS_OF))
 
 
+def write_session(t: Inputs, out: str, as_of: str = SESSION_AS_OF, name: str = SESSION_NAME,
+                  identity: export.Identity = export.TOOL) -> tuple[DataFrame, DataFrame]:
+    """Write a session's results, result log and bundle below ``out``, replacing an earlier run of it.
+
+    Returns the results read back, and their indicators.
+    """
+    full_results(t).write.mode("overwrite").parquet(f"{out}/results")
+    stored = t.spark.read.parquet(f"{out}/results")
+    indicators = export.to_indicators(stored, as_of)
+    export.write_result_log(stored, f"{out}/log")
+    export.write_bundles(stored, indicators, f"{out}/bundle", name, as_of, identity=identity)
+    return stored, indicators
+
+
 def folder_enrichment_session(spark: SparkSession, base: str) -> DataFrame:
     """The whole session over every scan root: extract, enrich, write the result log,
     one bundle, the lookup work list and the quarantine; return the counters.
@@ -247,13 +261,7 @@ def folder_enrichment_session(spark: SparkSession, base: str) -> DataFrame:
         zeros = [tuple(0 for _ in SUMMARY_COLUMNS)]
         return spark.createDataFrame(zeros, ", ".join(f"{c} bigint" for c in SUMMARY_COLUMNS))
     out = session.folder_output_path(spark, base, "sessions", SESSION_NAME)
-    res = full_results(t)
-    results_path = f"{out}/results"
-    res.write.mode("overwrite").parquet(results_path)
-    stored = spark.read.parquet(results_path)
-    indicators = export.to_indicators(stored, SESSION_AS_OF)
-    export.write_result_log(stored, f"{out}/log")
-    export.write_bundles(stored, indicators, f"{out}/bundle", SESSION_NAME, SESSION_AS_OF, shards=1)
+    stored, indicators = write_session(t, out)
     enrich.lookup_worklist(t.queryable(), t.cache()).write.mode("overwrite").parquet(f"{out}/worklist")
     quarantine(t).write.mode("overwrite").parquet(f"{out}/quarantine")
     return session_summary_of(t, stored, indicators)

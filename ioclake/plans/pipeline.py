@@ -46,7 +46,7 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
 
-    def _checkpointed(self, key: tuple, build) -> DataFrame:
+    def _checkpointed(self, key: tuple, build, partition_by: str | None = None) -> DataFrame:
         """Write ``build()`` once as Parquet under the shared checkpoint folder and read it back.
 
         A written table cuts the lineage like ``checkpoint()``, and it is
@@ -55,10 +55,22 @@ class Inputs:
         """
         if key not in self._frames:
             path = session.job_table_path(self.spark, "_".join(str(k) for k in key[:1]))
-            build().write.mode("overwrite").parquet(path)
+            build().write.mode("overwrite").parquet(path, partitionBy=partition_by)
             self._frames[key] = self.spark.read.parquet(path)
         return self._frames[key]
 
+    def keep(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """``df`` written once for this job, under a name of its own."""
+        return self._checkpointed((name,), lambda: df, partition_by)
+
+    def with_frames(self, feed_files: DataFrame, sightings: DataFrame, cache: DataFrame) -> Inputs:
+        """The same folder as seen by a session that knows only these files, sightings and lookup outcomes."""
+        other = Inputs(self.spark, self.base)
+        other.feed_files = feed_files
+        carried = tuple(c for c in cache.columns if c not in (*enrich.CACHE_KEY, "cached"))
+        other._frames = {("sightings",): sightings, ("cache", carried): cache}
+        return other
+
     @cached_property
     def feed_files(self) -> DataFrame:
         return self.table("feed_files")
