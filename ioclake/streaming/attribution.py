@@ -1,19 +1,21 @@
 """Keyed state for enriching feed documents as they land.
 
-Grouped by indicator ``(ioc_type, ioc_key)``, the processor keeps two pieces
-of state in the streaming state store, both kept forever:
+Grouped by indicator ``(ioc_type, ioc_key)``, the processor keeps three pieces
+of state in the streaming state store, all kept forever:
 
+* ``files``: per file that carries the key, the smallest position with its
+  spelling and the earliest landing;
 * ``first``: the file and spelling of the key's first lookup, once the key has
   a successful report;
-* ``files``: the files already reported for the key, one map entry per file,
-  so a document that lands again, or a later document of the same file,
-  never adds a row.
-
-Each micro-batch brings, per key, the candidate rows of the documents that
-landed in it.  New files of a failed key are lookups with their own spelling.
-For a successful key without a first lookup, the new file whose document
-landed earliest (ties by feed order) is the lookup; every other new file is a
-cache hit that takes the lookup's spelling.  State is read and written by key,
+* ``version``: how often the key has been updated.
+
+A failed key gives one lookup per file, each with its own spelling. Of a
+successful key, the file whose document landed earliest (ties by feed order) is
+the lookup; every other file is a cache hit that takes the lookup's spelling.
+
+Documents may land in any order. Rows already appended are never rewritten:
+when a later document changes what they said, they are appended again with a
+higher version, and readers keep the newest. State is read and written by key,
 so the work of a batch does not grow with the history of the stream.
 """
 
@@ -31,63 +33,68 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 # It needs nothing beyond pandas and pyspark.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FIRST_SCHEMA = "file string, ioc string"
+FIRST_SCHEMA = "file string, ioc string, landed bigint"
 FILE_KEY_SCHEMA = "file string"
-FILE_VALUE_SCHEMA = "seen boolean"
+FILE_VALUE_SCHEMA = "pos_doc bigint, pos_obj int, pos_term int, ioc string, landed bigint"
 OUTPUT_SCHEMA = ("source_file string, ioc_type string, ioc_key string, ioc string, query_success boolean, "
-                 "cache_hit boolean, error_kind string")
-OUTPUT_COLUMNS = ["source_file", "ioc_type", "ioc_key", "ioc", "query_success", "cache_hit", "error_kind"]
-
-
-def first_rows_per_file(pdf: pd.DataFrame) -> dict[str, tuple]:
-    """Per file: ``(position, spelling, earliest landing, feed order)``, the
-    spelling taken at the smallest position."""
-    best: dict[str, tuple] = {}
-    columns = [pdf[c].tolist() for c in ("source_file", "pos_doc", "pos_obj", "pos_term", "ioc", "landed_at",
-                                         "feed_order")]
-    for f, d, o, t, ioc, landed, order in zip(*columns):
-        pos = (d, o, t)
-        seen = best.get(f)
-        if seen is None:
-            best[f] = (pos, ioc, landed, order)
-        else:
-            first_pos, first_ioc = (pos, ioc) if pos < seen[0] else seen[:2]
-            best[f] = (first_pos, first_ioc, min(landed, seen[2]), seen[3])
-    return best
+                 "cache_hit boolean, error_kind string, version bigint")
+OUTPUT_COLUMNS = ["source_file", "ioc_type", "ioc_key", "ioc", "query_success", "cache_hit", "error_kind", "version"]
+
+
+def earliest(a: tuple, b: tuple | None) -> tuple:
+    """Two entries of one file as one: smallest position with its spelling, and earliest landing."""
+    return a if b is None else (*min(a[:4], b[:4]), min(a[4], b[4]))
+
+
+def fold_files(found: dict[str, tuple], pdf: pd.DataFrame) -> None:
+    """Fold candidate rows into ``found``, one entry per file."""
+    columns = [pdf[c].tolist() for c in ("source_file", "pos_doc", "pos_obj", "pos_term", "ioc", "landed")]
+    for file, *entry in zip(*columns):
+        found[file] = earliest(tuple(entry), found.get(file))
 
 
 class LookupAttribution(StatefulProcessor):
-    """Splits new sightings of one key into its first lookup and cache hits."""
+    """Splits the sightings of one key into its first lookup and cache hits."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.first = handle.getValueState("first", FIRST_SCHEMA)
+        self.version = handle.getValueState("version", "version bigint")
         self.files = handle.getMapState("files", FILE_KEY_SCHEMA, FILE_VALUE_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        ioc_type, ioc_key = key
-        frames = list(rows)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        per_file = first_rows_per_file(pdf)
-        new = {f: v for f, v in per_file.items() if not self.files.containsKey((f,))}
-        if not new:
-            return
-        success = bool(pdf["query_success"].iloc[0])
-        error_kind = None if success else pdf["error_kind"].iloc[0]
-        files = list(new)
-        iocs = [new[f][1] for f in files]
-        hits = [False] * len(files)
+        found: dict[str, tuple] = {}
+        for frame in rows:
+            fold_files(found, frame)
+            success, error_kind = bool(frame["query_success"].iloc[0]), frame["error_kind"].iloc[0]
+        before = tuple(self.first.get()) if self.first.exists() else None
+        first, new, spellings = before, [], {}
+        for file, entry in found.items():
+            known = tuple(self.files.getValue((file,))) if self.files.containsKey((file,)) else None
+            entry = earliest(entry, known)
+            if entry == known:
+                continue
+            self.files.updateValue((file,), entry)
+            if known is None:
+                new.append(file)
+            if known is None or entry[3] != known[3]:
+                spellings[file] = entry[3]
+            if success and (first is None or file == first[0]
+                            or (entry[4], file.split("/")) < (first[2], first[0].split("/"))):
+                first = (file, entry[3], entry[4])
         if success:
-            first = self.first.get() if self.first.exists() else None
-            if first is None:
-                lookup = min(files, key=lambda f: (new[f][2], tuple(new[f][3])))
-                first = (lookup, new[lookup][1])
+            if first != before:
                 self.first.update(first)
-            hits = [f != first[0] for f in files]
-            iocs = [first[1]] * len(files)
-        for f in files:
-            self.files.updateValue((f,), (True,))
-        yield pd.DataFrame({"source_file": files, "ioc_type": ioc_type, "ioc_key": ioc_key, "ioc": iocs,
-                            "query_success": success, "cache_hit": hits, "error_kind": error_kind},
+            # A changed lookup changes every row of the key.
+            changed = new if before and first[:2] == before[:2] else [k[0] for k in self.files.keys()]
+            iocs, hits, error_kind = [first[1]] * len(changed), [f != first[0] for f in changed], None
+        else:
+            changed, iocs, hits = list(spellings), list(spellings.values()), False
+        if not changed:
+            return
+        version = self.version.get()[0] + 1 if self.version.exists() else 0
+        self.version.update((version,))
+        yield pd.DataFrame({"source_file": changed, "ioc_type": key[0], "ioc_key": key[1], "ioc": iocs,
+                            "query_success": success, "cache_hit": hits, "error_kind": error_kind, "version": version},
                            columns=OUTPUT_COLUMNS)
 
     def close(self) -> None:

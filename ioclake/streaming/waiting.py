@@ -1,0 +1,68 @@
+"""Keyed state that joins sightings to reports which land at any other time.
+
+Grouped by ``(endpoint, ioc_key)``, the processor keeps the earliest successful
+report and, per file and type, the earliest landing. A sighting without a report
+waits there without limit; whichever side comes second completes the result.
+Reports and documents may arrive in any order, so a result can improve: it is
+then appended again with a higher version, and readers keep the newest.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+# Shipped by value, since the stream's own Python processes may lack this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+REPORT_SCHEMA = "fetched bigint, body string, malicious boolean, raw_score double"
+OUTPUT_SCHEMA = ("source_file string, ioc_type string, ioc_key string, malicious boolean, raw_score double, "
+                 "landed bigint, fetched bigint, version bigint")
+
+
+class ReportWait(StatefulProcessor):
+    """Completes each sighting of one key with the key's earliest success.
+
+    Input rows are sightings (``source_file, ioc_type, landed``) or reports
+    (``fetched, body, malicious, raw_score``), the other columns being null.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.report = handle.getValueState("report", REPORT_SCHEMA)
+        self.version = handle.getValueState("version", "version bigint")
+        self.sightings = handle.getMapState("sightings", "file string, ioc_type string", "landed bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        before = tuple(self.report.get()) if self.report.exists() else None
+        report, landings = before, {}
+        for frame in rows:
+            seen = frame["source_file"].notna()
+            for file, ioc_type, landed in frame.loc[seen, ["source_file", "ioc_type", "landed"]].itertuples(index=False):
+                landings[file, ioc_type] = min(int(landed), landings.get((file, ioc_type), int(landed)))
+            for fetched, body, malicious, score in frame.loc[
+                    ~seen, ["fetched", "body", "malicious", "raw_score"]].itertuples(index=False):
+                if report is None or (int(fetched), body) < report[:2]:
+                    report = (int(fetched), body, bool(malicious), None if pd.isna(score) else float(score))
+        changed = {}
+        for sighting, landed in landings.items():
+            if not self.sightings.containsKey(sighting) or landed < self.sightings.getValue(sighting)[0]:
+                self.sightings.updateValue(sighting, (landed,))
+                changed[sighting] = landed
+        if report != before:
+            self.report.update(report)
+            changed = {tuple(k): v[0] for k, v in self.sightings.iterator()}
+        if report is None or not changed:
+            return
+        version = self.version.get()[0] + 1 if self.version.exists() else 0
+        self.version.update((version,))
+        files, types = zip(*changed)
+        yield pd.DataFrame({"source_file": files, "ioc_type": types, "ioc_key": key[1], "malicious": report[2],
+                            "raw_score": pd.Series([report[3]] * len(files), dtype="float64"),
+                            "landed": list(changed.values()), "fetched": report[0], "version": version})
+
+    def close(self) -> None:
+        pass
