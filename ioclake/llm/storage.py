@@ -10,15 +10,26 @@ from pyspark.sql import functions as F
 from ioclake import session
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write the rows once as Parquet and read them back.
 
     Cuts the lineage: whatever reads the result survives the loss of the
-    executors that computed it, and never computes it again.
+    executors that computed it, and never computes it again. Shuffle files of the
+    step are removed once the table is there, so the executors' disks hold one
+    step at a time.
     """
-    path = session.job_table_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = session.job_table_path(spark, name)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
