@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ioclake.llm import chunks, components, jaccard, lines, substrings
 from tests.llm.corpora import documents, edited, empty, prose
@@ -132,7 +133,8 @@ def test_every_link_of_a_band_is_found(spark, monkeypatch):
     assert 1 < len(set(expected)) < len(texts)
     keys = spark.createDataFrame(list(enumerate(texts)), "key long, line string")
     members = keys.selectExpr("7L as band", "key", "0L as a", f"{len(texts) - 1}L as b")
-    found = {r.node: r.component for r in lines.groups_of_bands(members, keys, 0.7).collect()}
+    marks = lines.sketches(keys).select("key", F.struct("n", "bits").alias("mark"))
+    found = {r.node: r.component for r in lines.groups_of_bands(members, marks, keys, 0.7).collect()}
     assert [found.get(i, i) for i in range(len(texts))] == expected
 
 
@@ -148,3 +150,38 @@ def test_lines_that_repeat_their_own_text_meet_shorter_ones(spark):
     texts = ["-" * 250, "-" * 345, line, f"{line} {line}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {(r.doc_id, r.first_doc_id) for r in lines.repeated_lines(docs).collect()} == {(1, 0), (3, 2)}
+
+
+def test_sketches_mark_the_exact_shingles_and_bound_similarity(spark):
+    """Made-up lines from one to thousands of characters, some with characters of several bytes."""
+    base = prose(21, 150)
+    texts = ["a", "abcde", "été à", "x" * 700, base[:255], base[:256], base[:261], base, edited(base, 12), edited(base, 40),
+             prose(22, 900), edited(prose(22, 900), 30), "一 " + prose(23, 20)]
+    table = spark.createDataFrame(list(enumerate(texts)), "key long, line string")
+    exact = {k: {t[i:i + 5] for i in range(max(len(t) - 4, 1))} for k, t in enumerate(texts)}
+    found = {r.key: r.n for r in lines.shingle_hashes(table).distinct().groupBy("key").agg(F.count("*").alias("n")).collect()}
+    assert found == {k: len(v) for k, v in exact.items()}
+    marks = lines.sketches(table).select("key", F.struct("n", "bits").alias("mark"))
+    pairs = marks.join(marks.select(F.col("key").alias("to"), F.col("mark").alias("other")), F.expr("key <> to"))
+    passed = {(r.key, r.to) for r in pairs.where(lines.may_be_similar(F.col("mark"), F.col("other"), 0.8)).collect()}
+    similar = {(a, b) for a in exact for b in exact if a != b and len(exact[a] & exact[b]) >= 0.8 * len(exact[a] | exact[b])}
+    assert similar and similar <= passed and len(passed) < 40
+
+
+def test_repeated_lines_equal_comparing_every_two_lines(spark):
+    """Made-up documents of lines in several edited versions; every line kept must be unlike every other."""
+    docs = [(n, "\n".join(edited(prose(30 + k, 14), every) for k, every in ((n % 7, 99), (n % 5, 13), (n % 11, 8))), "x")
+            for n in range(25)]
+    table = spark.createDataFrame(docs + [(None, None, "x"), (25, "", None), docs[3]], "doc_id long, text string, key string")
+    dropped = {(r.doc_id, r.line_no): (r.first_doc_id, r.first_line_no) for r in lines.repeated_lines(table).collect()}
+    every = {(n, i): line for n, text, _ in docs for i, line in enumerate(text.split("\n"))}
+    shingles = {place: {line[i:i + 5] for i in range(len(line) - 4)} for place, line in every.items()}
+    groups = {place: {place} for place in every}
+    for a in every:
+        for b in every:
+            if groups[a] is not groups[b] and len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
+                groups[a] |= groups[b]
+                for place in groups[b]:
+                    groups[place] = groups[a]
+    assert dropped == {place: min(group) for place, group in groups.items() if place != min(group)}
+    assert lines.repeated_lines(table.limit(0)).count() == 0
