@@ -13,18 +13,18 @@ from ioclake import session
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, tidy: bool = False) -> DataFrame:
     """Write the rows once as Parquet and read them back.
 
     Cuts the lineage: whatever reads the result survives the loss of the
-    executors that computed it, and never computes it again. Shuffle files of the
-    step are removed once the table is there, so the executors' disks hold one
-    step at a time.
+    executors that computed it, and never computes it again. With ``tidy``, the
+    step's shuffle files are removed once the table is there, which spares the
+    executors' disks in jobs of many steps.
     """
     spark = df.sparkSession
     path = session.job_table_path(spark, name)
     before = spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
+    spark.conf.set(_CLEANUP, str(tidy or before == "true").lower())
     try:
         df.write.option("compression", "zstd").parquet(path)
     finally:
