@@ -46,6 +46,25 @@ def dense_rank_distinct(df: DataFrame, order_key: Column, rank_col: str,
             .drop("_rank_key", "_rank_id", "_rank_part", "_rank_local", "_rank_offset"))
 
 
+def running_totals(df: DataFrame, order_col: str, **amounts: Column) -> DataFrame:
+    """Add one column per amount: its sum over all rows up to and including this one, in the order of ``order_col``.
+
+    ``order_col`` must hold each value once.  Sums are taken within ranges of
+    the order, and those of earlier ranges, one row each, are added.
+    """
+    spark = df.sparkSession
+    session.ensure_checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.withColumns(amounts).repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_range").agg(*[F.sum(a).alias(a) for a in amounts])
+               .select("_range", *[F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(f"_before_{a}") for a in amounts]))
+    in_range = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {a: F.sum(a).over(in_range) for a in amounts}
+    return (ranged.withColumns(sums).join(F.broadcast(offsets), "_range")
+            .select(*df.columns, *[(F.col(a) + F.col(f"_before_{a}")).alias(a) for a in amounts]))
+
+
 def lower_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
     """Exact lower median of ``value_col`` per group (the smaller middle value
     for an even count), ignoring nulls; one row per group with a non-null value.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ioclake import session
-from ioclake.operators import enrich, export, extract, overlap, ranking
+from ioclake.operators import enrich, export, extract, overlap, parts, ranking, timeline
 from ioclake.plans.feed_jobs import feed_profile_of, quarantine
 from ioclake.plans.pipeline import SESSION_AS_OF, SESSION_NAME, Inputs, full_results
 from ioclake.sources import feeds
@@ -21,6 +21,26 @@ def enrich_sightings(spark: SparkSession, base: str) -> DataFrame:
     return e.select(*RESULT_KEY, "source", "query_success", "error_kind", "malicious", "raw_score")
 
 
+def lookup_schedule(spark: SparkSession, base: str, workers: int = 4, seconds_between: int = 15) -> DataFrame:
+    """When to ask for each indicator that still needs a lookup, and with which of the ``workers``' API keys.
+
+    Lookups follow the indicators' first sightings. Each worker starts one request every
+    ``seconds_between`` seconds. The schedule is written as a table for the fetcher, and returned.
+    """
+    t = Inputs(spark, base)
+    first = F.min(F.struct(parts.feed_position().alias("place"), "ioc")).alias("first")
+    pending = (t.queryable().groupBy(*enrich.CACHE_KEY).agg(first)
+               .join(enrich.successes(t.cache()).select(*enrich.CACHE_KEY), enrich.CACHE_KEY, "left_anti")
+               .select(*enrich.CACHE_KEY, "first.ioc", "first.place"))
+    numbered = ranking.running_totals(pending, "place", seq=F.lit(1).cast("long"))
+    turn = F.floor((F.col("seq") - 1) / workers)
+    start = F.unix_seconds(F.to_timestamp(F.lit(SESSION_AS_OF)))
+    path = session.folder_output_path(spark, base, "lookup_schedule")
+    numbered.select(*enrich.CACHE_KEY, "ioc", "seq", (F.pmod(F.col("seq") - 1, F.lit(workers)) + 1).cast("int").alias("worker"),
+                    F.timestamp_seconds(start + turn * seconds_between).alias("start_at")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def lookup_worklist(spark: SparkSession, base: str) -> DataFrame:
     """Indicators still needing a lookup; written as the work-list table and returned."""
     t = Inputs(spark, base)
@@ -37,7 +57,10 @@ def attribute_reuse(spark: SparkSession, base: str) -> DataFrame:
 
 def malicious_ioc_spread(spark: SparkSession, base: str) -> DataFrame:
     """Malicious indicators in the feeds with their detection ratio and number of files."""
-    t = Inputs(spark, base)
+    return malicious_spread_of(Inputs(spark, base))
+
+
+def malicious_spread_of(t: Inputs) -> DataFrame:
     # Sightings shrink to one row per indicator first, so a popular one meets the cache once.
     first = F.min(F.struct(feed_order_key(F.col("source_file")).alias("order"), F.col("ioc").alias("ioc")))
     keys = t.queryable().groupBy("ioc_type", "ioc_key", "endpoint").agg(first.alias("first"), F.count(F.lit(1)).alias("n_files"))
@@ -171,6 +194,13 @@ def validity_windows(spark: SparkSession, base: str) -> DataFrame:
     return i.select(*RESULT_KEY, "valid_from", "valid_until", "created", "modified")
 
 
+def active_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """How many exported indicators are valid at the same time, day by day, so that receivers can size watch lists."""
+    keys = _successful_keys(Inputs(spark, base), ["first_seen", "last_seen"])
+    exported = keys.withColumn("ioc", F.col("ioc_key")).where(export.exportable(keys))
+    return timeline.active_by_day(exported.withColumns(export.validity_window(SESSION_AS_OF)))
+
+
 def custom_properties(spark: SparkSession, base: str) -> DataFrame:
     """Non-empty report fields exported on each indicator as ``x_vt_*`` properties."""
     return export.custom_properties(indicators_of(Inputs(spark, base)), RESULT_KEY)
@@ -199,6 +229,19 @@ def write_bundles(spark: SparkSession, base: str, shards: int = 1) -> DataFrame:
     return export.read_bundle_counts(spark, path)
 
 
+def bundle_parts(spark: SparkSession, base: str, limit: int = 1_000_000) -> DataFrame:
+    """Write the session's indicators as bundles of at most ``limit`` bytes, for receivers that refuse large uploads.
+
+    Returns the indicators found in the written parts, with their position, part and its size.
+    """
+    t = Inputs(spark, base)
+    path = session.folder_output_path(spark, base, "bundle_parts", SESSION_NAME)
+    items = t.keep("bundle_items", parts.bundle_items(indicators_of(t)))
+    positions = parts.write_parts(items, not t.queryable().isEmpty(), path, SESSION_NAME, SESSION_AS_OF, limit)
+    return (parts.read_parts(spark, path).join(positions.select("id", "position"), "id")
+            .join(items.select("id", *RESULT_KEY), "id").select(*RESULT_KEY, "position", "part", "part_bytes"))
+
+
 # ---------------------------------------------------------------- session
 
 SUMMARY_COLUMNS = ["files_processed", "files_skipped", "lookups", "cache_hits", "results", "indicators",
