@@ -67,6 +67,23 @@ def build_cache(records: DataFrame, columns: list[str] | None = None, keep_order
     return _fold(candidates, carry, keep_order)
 
 
+def build_cache_by_digest(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """:func:`build_cache` without moving a single body, plus ``tied``.
+
+    Attempts of the same instant are told apart by a digest of their bodies. Where
+    different bodies compete for a key's row, ``tied`` is true and the choice is
+    arbitrary; such keys, which are rare, need :func:`build_cache`.
+    """
+    carry = _carry(columns)
+    order, digest = _outcome_order(), F.xxhash64("body")
+    by = lambda last: F.struct(order["rank"].alias("rank"), order["time"].alias("time"), last.alias("last"))
+    # The smallest digest of the best instant, and the largest as the smallest complement.
+    folded = (records.select(*CACHE_KEY, F.struct(*carry).alias("r"), by(digest).alias("o"), by(F.bitwise_not(digest)).alias("p"))
+              .groupBy(*CACHE_KEY).agg(F.min_by("r", "o").alias("r"), F.min("o").alias("o"), F.min("p").alias("p")))
+    return folded.select(*CACHE_KEY, F.col("r.query_success").alias("cached"), *[F.col(f"r.{c}").alias(c) for c in carry],
+                         (F.col("o.last") != F.bitwise_not(F.col("p.last"))).alias("tied"))
+
+
 def merge_cache(cache: DataFrame, batch_records: DataFrame) -> DataFrame:
     """Upsert newly landed normalized attempts into a cache kept with ``keep_order``.
 

@@ -55,13 +55,13 @@ def running_totals(df: DataFrame, order_col: str, **amounts: Column) -> DataFram
     spark = df.sparkSession
     session.ensure_checkpoint_dir(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.withColumns(amounts).repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id()).checkpoint()
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranged.groupBy("_range").agg(*[F.sum(a).alias(a) for a in amounts])
-               .select("_range", *[F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(f"_before_{a}") for a in amounts]))
-    in_range = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = df.withColumns(amounts).repartitionByRange(n, order_col).withColumn("_rank_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_rank_part").agg(*[F.sum(a).alias(a) for a in amounts])
+               .select("_rank_part", *[F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(f"_before_{a}") for a in amounts]))
+    in_range = Window.partitionBy("_rank_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     sums = {a: F.sum(a).over(in_range) for a in amounts}
-    return (ranged.withColumns(sums).join(F.broadcast(offsets), "_range")
+    return (ranged.withColumns(sums).join(F.broadcast(offsets), "_rank_part")
             .select(*df.columns, *[(F.col(a) + F.col(f"_before_{a}")).alias(a) for a in amounts]))
 
 

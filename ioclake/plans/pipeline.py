@@ -150,7 +150,13 @@ class Inputs:
                 # A cache already built for this job carries these columns: project it.
                 keep = [*enrich.CACHE_KEY, "cached", *[c for c in frame.columns if c in wanted]]
                 return frame.select(*keep)
-        return self._checkpointed(("cache", wanted), lambda: enrich.build_cache(self.records(), columns))
+        found = self._checkpointed(("cache_by_digest", wanted), lambda: enrich.build_cache_by_digest(self.records(), columns))
+        tied = found.where("tied").select(*enrich.CACHE_KEY)
+        if tied.isEmpty():
+            self._frames["cache", wanted] = found.drop("tied")
+            return self._frames["cache", wanted]
+        settled = enrich.build_cache(self.records().join(tied, enrich.CACHE_KEY, "left_semi"), columns)
+        return self._checkpointed(("cache", wanted), lambda: found.where("not tied").drop("tied").unionByName(settled))
 
     # ---------------------------------------------------------- enrichment
     def enriched(self, columns: list[str] | None = None) -> DataFrame:
