@@ -201,7 +201,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, recall:
     vectors, queries = (df.where(F.size("embedding") == (width.n if width else 0)) for df in (vectors, queries))
     # Of equal vectors, only the first k + 1 ids can be among a query's k nearest.
     equal = Window.partitionBy("embedding").orderBy("vec_id")
-    vectors = written(vectors.withColumn("nth", F.row_number().over(equal)).where(F.col("nth") <= k + 1)
+    vectors = written(vectors.withColumn("nth", F.dense_rank().over(equal)).where(F.col("nth") <= k + 1)
                       .drop("nth").distinct(), "distinct_vectors")
     router, probes = train(vectors, recall=recall)
     router = spark.sparkContext.broadcast(router)

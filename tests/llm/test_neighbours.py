@@ -32,7 +32,7 @@ def test_recall_on_clustered_vectors(spark):
 def test_odd_vectors_and_ties(spark):
     rows = [(0, [1.0, 0.0], ""), (1, None, ""), (2, [0.0, 0.0], ""), (3, [float("nan"), 1.0], ""), (4, [None, 1.0], ""),
             (5, [float("inf"), 1.0], ""), (6, [1.0, 2.0, 3.0], ""), (100, [0.0, 1.0], ""), (None, [1.0, 1.0], "")]
-    rows += [(i, [1.0, 0.5], "") for i in range(40, 10, -1)] + [(12, [1.0, 0.5], "")]
+    rows += [(i, [1.0, 0.5], "") for i in range(40, 10, -1)] + [(11, [1.0, 0.5], "")] * 12  # a repeated row counts once
     vectors = spark.createDataFrame(rows, SCHEMA)
     found = neighbours.search(vectors, vectors.where("vec_id % 100 = 0")).collect()
     near = {q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] for q in (0, 100)}
