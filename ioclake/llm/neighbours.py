@@ -23,6 +23,7 @@ from ioclake.llm.storage import written
 SAMPLE = 8_192        # vectors that the partitions are learned from, about
 PARTITIONS = 16
 RECALL = 0.95         # share of true neighbours that the searched partitions should hold
+MEASURED = 32         # queries needed to measure that share
 NEIGHBOURS = 10
 BLOCK_ROWS = 4_096
 BLOCK_QUERIES = 2_048
@@ -158,7 +159,12 @@ def usable(embedding: Column) -> Column:
 
 
 def enough_probes(router: Router, asked: np.ndarray, near: np.ndarray, parts: int, recall: float) -> int:
-    """Partitions to search for each query so that ``recall`` of the rows ``near`` (by query) lie in them."""
+    """Partitions to search for each query so that ``recall`` of the rows ``near`` (by query) lie in them.
+
+    All of them where there are too few queries to measure that.
+    """
+    if len(asked) < MEASURED:
+        return parts
     home = router.ranked(near.reshape(-1, near.shape[-1]), 1).reshape(near.shape[:2])
     place = np.argsort(router.ranked(asked, parts), axis=1)[np.arange(len(asked))[:, None], home]
     found = np.cumsum(np.bincount(place.ravel(), minlength=parts)) / max(place.size, 1)
