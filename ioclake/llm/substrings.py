@@ -6,23 +6,29 @@ are taken in two steps. Every string has one cover position, the smallest hash o
 a half-length string within it, and that depends on the string alone. Starts
 next to each other with the same cover position form a block, and equal
 blocks prove all their strings repeated. Only blocks whose cover string recurs
-in other surroundings are resolved start by start.
+in other surroundings are looked into, first by groups of starts, then start by
+start: the string that all starts of a group share rules out most groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ioclake.llm.storage import written
+from ioclake.llm import storage
 from ioclake.llm.wordhash import BYTE_BASE, _BYTE_VALUES, flat_bytes, mix, pieces, powers
 
 LENGTH = 400
+GROUP = 16  # starts that are judged together before single ones
 _PLACE = ["doc_id", "version"]
+_PART = "cover long, content long, doc_id long, version int, first long, last long, lead int"
+
+written = partial(storage.written, tidy=True)
 
 
 class Substrings:
@@ -41,7 +47,7 @@ class Substrings:
         return mix(value + (stop - start).astype(np.uint64))
 
     def covers(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Blocks of starts with one cover position: first start, last start, and hash of the cover string."""
+        """Blocks of starts with one cover position: first start, last start, and cover position."""
         half = length // 2
         n = len(self.bytes) - half + 1
         at = np.arange(max(n, 0))
@@ -59,44 +65,57 @@ class Substrings:
         new[1:] = (cover[1:] != cover[:-1]) | (starts[1:] != starts[:-1] + 1)
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(starts))[:len(first)] - 1
-        return starts[first], starts[last], hashes[cover[first]]
+        return starts[first], starts[last], cover[first]
+
+
+def _parts(texts: Substrings, batch: pa.RecordBatch, shared: tuple[np.ndarray, np.ndarray], first: np.ndarray,
+           last: np.ndarray, at: np.ndarray, length: int) -> pa.RecordBatch:
+    """Rows of runs of starts with cover position ``at``: hashes of the ``shared`` string and of all their bytes, and the place."""
+    text = np.searchsorted(texts.offsets, first, "right") - 1
+    row, offset = pa.array(text), texts.offsets[text]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(texts.hash(*shared).view(np.int64)), pa.array(texts.hash(first, last + length).view(np.int64)),
+         *[batch.column(c).take(row) for c in _PLACE], pa.array(first - offset, pa.int64()),
+         pa.array(last - offset, pa.int64()), pa.array((at - first).astype(np.int32))],
+        names=["cover", "content", *_PLACE, "first", "last", "lead"])
 
 
 def _blocks(length: int):
+    """Function for mapInArrow: the blocks of each text."""
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 1 << 21):
             texts = Substrings(batch.column("text"))
-            first, last, cover = texts.covers(length)
-            text = np.searchsorted(texts.offsets, first, "right") - 1
-            row = pa.array(text)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cover.view(np.int64)), pa.array(texts.hash(first, last + length).view(np.int64)),
-                 *[batch.column(c).take(row) for c in _PLACE],
-                 pa.array(first - texts.offsets[text], pa.int64()), pa.array(last - texts.offsets[text], pa.int64())],
-                names=["cover", "content", *_PLACE, "first", "last"])
+            first, last, at = texts.covers(length)
+            yield _parts(texts, batch, (at, at + length // 2), first, last, at, length)
 
     return emit
 
 
-def _starts(length: int):
-    """Function for mapInArrow: hash of the string at every start of the wanted blocks."""
+def _finer(length: int, step: int):
+    """Function for mapInArrow: the wanted ``parts`` of each text, cut into groups of ``step`` starts.
+
+    Groups are cut by the distance from the cover position, so equal strings fall
+    into equal groups. What all strings of a full group share lies in the text
+    even where the group is cut short.
+    """
+    half = length // 2
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 1 << 21):
-            texts = Substrings(batch.column("text"))
-            counts, parts = [], []
-            for offset, blocks in zip(texts.offsets.tolist(), batch.column("blocks").to_pylist()):
-                own = [np.arange(b["first"], b["last"] + 1) + offset for b in blocks]
-                parts += own
-                counts.append(sum(map(len, own)))
-            at = np.concatenate([np.empty(0, np.int64), *parts])
-            text = np.repeat(np.arange(batch.num_rows), counts)
-            for i in range(0, len(at), 1 << 18):
-                some, row = at[i:i + (1 << 18)], text[i:i + (1 << 18)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(texts.hash(some, some + length).view(np.int64)),
-                     *[batch.column(c).take(pa.array(row)) for c in _PLACE], pa.array(some - texts.offsets[row], pa.int64())],
-                    names=["content", *_PLACE, "first"])
+            texts, parts = Substrings(batch.column("text")), batch.column("parts")
+            text = np.repeat(np.arange(batch.num_rows), parts.value_lengths().to_numpy(zero_copy_only=False))
+            first, last, lead = (parts.flatten().field(c).to_numpy().astype(np.int64) for c in ("first", "last", "lead"))
+            cover, nearest = texts.offsets[text] + first + lead, lead - (last - first)
+            groups = lead // step - nearest // step + 1
+            for i in range(0, len(first), 1 << 14):
+                part = np.repeat(np.arange(i, min(i + (1 << 14), len(first))), groups[i:i + (1 << 14)])
+                number = np.arange(len(part)) - np.searchsorted(part, part) + nearest[part] // step
+                at, near = cover[part], number * step
+                far = np.minimum(near + step - 1, length - half)
+                # A single start shares all with itself; its cover string makes a second hash to tell it by.
+                shared = (at - near, at - far + length) if step > 1 else (at, at + half)
+                yield _parts(texts, batch, shared, at - np.minimum(far, lead[part]), at - np.maximum(near, nearest[part]), at, length)
 
     return emit
 
@@ -123,6 +142,20 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def repeated_and_open(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parts that occur elsewhere as a whole, and those that may share single strings with others.
+
+    Equal parts share the same strings, so only one of each is left open.
+    """
+    covers = parts.groupBy("cover").agg(F.count(F.lit(1)).alias("n_cover")).where("n_cover > 1")
+    parts = written(parts.join(covers, "cover"), "shared_covers")
+    place = F.struct(*_PLACE, "first", "last", "lead")
+    contents = written(parts.groupBy("cover", "content", "n_cover").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
+                       .where("n > 1 or n < n_cover"), "contents")
+    repeated = parts.join(contents.where("n > 1").select("cover", "content"), ["cover", "content"], "left_semi")
+    return repeated.select(*_PLACE, "first", "last"), contents.where("n < n_cover").select("place.*")
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts elsewhere.
 
@@ -134,23 +167,16 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     of their own, so they remove each other's long texts.
     """
     docs = docs.select("doc_id", F.hash("text").alias("version"), "text")
-    blocks = written(docs.where(F.octet_length("text") >= length).mapInArrow(
-        _blocks(length), "cover long, content long, doc_id long, version int, first long, last long"), "blocks")
-    place = F.struct("doc_id", "version", "first", "last")
-    contents = blocks.groupBy("cover", "content").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
-    covers = blocks.groupBy("cover").agg(F.count(F.lit(1)).alias("n_cover")).where("n_cover > 1")
-    contents = written(contents.join(covers, "cover"), "repeated_covers")
-    repeated = blocks.join(contents.where("n > 1").select("cover", "content"), ["cover", "content"], "left_semi")
-    # Blocks that are cut off differently can still share strings; each different one is looked into once.
-    wanted = (contents.where("n < n_cover").select("place.*").groupBy(*_PLACE)
-              .agg(F.collect_list(F.struct("first", "last")).alias("blocks")))
     same = lambda other: docs["doc_id"].eqNullSafe(other["doc_id"]) & (docs["version"] == other["version"])
-    once_each = docs.join(wanted, same(wanted)).select(docs["doc_id"], docs["version"], "text", "blocks")
-    starts = written(once_each.mapInArrow(_starts(length), "content long, doc_id long, version int, first long"), "starts")
-    again = starts.groupBy("content").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("content")
-    spans = (repeated.select(*_PLACE, F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
-             .union(starts.join(again, "content").select(*_PLACE, "first", F.col("first") + length))
-             .groupBy(*_PLACE).agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    blocks = docs.where(F.octet_length("text") >= length).mapInArrow(_blocks(length), _PART)
+    repeated, unsettled = repeated_and_open(written(blocks, "blocks"))
+    for step in (GROUP, 1):
+        wanted = unsettled.groupBy(*_PLACE).agg(F.collect_list(F.struct("first", "last", "lead")).alias("parts"))
+        once_each = docs.join(wanted, same(wanted)).select(docs["doc_id"], docs["version"], "text", "parts")
+        more, unsettled = repeated_and_open(written(once_each.mapInArrow(_finer(length, step), _PART), "parts"))
+        repeated = repeated.union(more)
+    spans = repeated.groupBy(*_PLACE).agg(F.collect_list(
+        F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("stop"))).alias("spans"))
     return docs.join(spans, same(spans), "left").select(docs["doc_id"], "text", "spans").mapInArrow(
         _kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
