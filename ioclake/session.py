@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC rendering of times, and JSON documents whose
 # objects repeat a key (the last value wins, as in common JSON readers).
@@ -89,3 +89,10 @@ def job_table_path(spark: SparkSession, name: str) -> str:
     checkpoint folder, so that executors on any node can read it back."""
     import uuid
     return _join(checkpoint_root(spark), "ioclake-tables", uuid.uuid4().hex, name)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write the rows once to the shared checkpoint folder and read them back, which cuts their lineage."""
+    path = job_table_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
