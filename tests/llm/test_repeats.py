@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ioclake.llm import chunks, components, jaccard, lines, substrings
+from ioclake.llm import chunks, jaccard, lines, substrings
+from ioclake.operators import components
 from tests.llm.corpora import documents, edited, empty, prose
 
 
