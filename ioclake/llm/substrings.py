@@ -147,7 +147,8 @@ def repeated_and_open(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Equal parts share the same strings, so only one of each is left open.
     """
-    covers = parts.groupBy("cover").agg(F.count(F.lit(1)).alias("n_cover")).where("n_cover > 1")
+    # A written table on one side lets the other be split where a cover string is very frequent.
+    covers = written(parts.groupBy("cover").agg(F.count(F.lit(1)).alias("n_cover")).where("n_cover > 1"), "covers")
     parts = written(parts.join(covers, "cover"), "shared_covers")
     place = F.struct(*_PLACE, "first", "last", "lead")
     contents = written(parts.groupBy("cover", "content", "n_cover").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
