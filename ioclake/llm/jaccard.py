@@ -11,11 +11,12 @@ and only where the sizes of the sets leave a link possible:
    pair from above and discards most others.
 3. What remains connects into families. Each family's documents are brought
    together in blocks of bounded size, and the product of two blocks counts the
-   exact overlaps.
+   exact overlaps. A family of many blocks meets its first block, and then only
+   the documents that this left apart.
 
-N-grams shared by more than ``LONG_COLUMN`` nodes never form pairs; they join
-their documents into a family directly. No step drops or caps anything, so the
-links are exact.
+The nodes of an n-gram that more than ``LONG_COLUMN`` of them share are compared
+with two of them first. Only if that leaves them apart, their bitmaps are
+brought together. No step drops or caps anything, so the links are exact.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from ioclake.operators.components import connected_components
 WORDS = 5
 PERCENT = 80
 LONG_COLUMN = 64
+COLUMN_BLOCK = 1 << 14     # nodes of one n-gram whose bitmaps are compared in one task
 FREQUENT_GRAMS = 1 << 19   # n-grams whose frequency is known to all tasks, at most
 FREQUENT_IN_BATCH = 3
 COUNT_BYTES = 1 << 25
@@ -178,8 +180,8 @@ def _column_products(percent: int):
     """Function for mapInArrow over entries sorted by n-gram and size.
 
     Gives the pairs of nodes that share an n-gram and are close enough in size.
-    For an n-gram of more than LONG_COLUMN nodes it gives a chain through them
-    instead, marked ``chained``.
+    For an n-gram of more than LONG_COLUMN nodes it gives the n-gram with each of
+    them instead, marked ``long``.
     """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +194,7 @@ def _column_products(percent: int):
                 continue
             stop = len(gram) if batch is None else int(np.searchsorted(gram, gram[-1]))  # the last may go on
             went_on = known_long
-            if len(gram) - stop > _HELD_ENTRIES:  # all but its last node can be chained already
+            if len(gram) - stop > _HELD_ENTRIES:  # all but its last node can leave already
                 known_long, stop = gram[-1], len(gram) - 1
             rest = gram[stop:], node[stop:], n[stop:]
             gram, node, n = (np.append(x[:stop], x[stop:][:1 if known_long is not None and stop < len(x)
@@ -203,19 +205,17 @@ def _column_products(percent: int):
             lengths = np.unique(gram, return_counts=True)[1]
             length = np.repeat(lengths, lengths)
             length[(gram == went_on) | (gram == known_long)] = LONG_COLUMN + 1
-            found = []
+            long = length > LONG_COLUMN
+            found = [np.stack([gram[long], node[long], np.ones(long.sum(), np.int64)])]
             for shift in range(1, LONG_COLUMN):
-                same = np.flatnonzero((gram[:-shift] == gram[shift:]) & ((length[shift:] <= LONG_COLUMN) | (shift == 1)))
+                same = np.flatnonzero((gram[:-shift] == gram[shift:]) & ~long[shift:])
                 if not len(same):
                     break
-                long = length[same] > LONG_COLUMN
-                same, long = (x[(100 * n[same] >= percent * n[same + shift]) | long] for x in (same, long))
+                same = same[100 * n[same] >= percent * n[same + shift]]
                 a, b = node[same], node[same + shift]
-                found.append(np.stack([np.minimum(a, b), np.maximum(a, b), long]))
-            if found:
-                a, b, chained = np.unique(np.concatenate(found, axis=1), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(chained.astype(bool))],
-                                                 names=["a", "b", "chained"])
+                found.append(np.stack([np.minimum(a, b), np.maximum(a, b), np.zeros(len(a), np.int64)]))
+            a, b, long = np.unique(np.concatenate(found, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(long.astype(bool))], names=["a", "b", "long"])
 
     return multiply
 
@@ -236,14 +236,55 @@ def _linkable(percent: int):
     return keep
 
 
+def possible_forest(bitmaps: list[bytes], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Edges that connect all sets whose bitmaps leave a link possible, directly or through others."""
+    widths = np.array([len(b) for b in bitmaps])
+    rows, place = {}, np.zeros(len(bitmaps), np.int64)
+    for width in np.unique(widths).tolist():
+        at = np.flatnonzero(widths == width)
+        place[at] = np.arange(len(at))
+        rows[width] = np.frombuffer(b"".join(bitmaps[k] for k in at), np.uint64).reshape(len(at), -1)
+    edges, apart = [], np.arange(len(bitmaps))
+    while len(apart):
+        reached, apart = [int(apart[0])], apart[1:]
+        while reached and len(apart):
+            x = reached.pop()
+            n, low, high = sizes[apart], np.minimum(sizes[apart], sizes[x]), np.maximum(sizes[apart], sizes[x])
+            linked = 100 * low >= percent * high
+            for width in np.unique(widths[apart[linked]]).tolist():
+                at = np.flatnonzero(linked & (widths[apart] == width))
+                own, others = rows[int(widths[x])][place[x]], rows[width][place[apart[at]]]
+                if len(own) > others.shape[1]:
+                    own = np.bitwise_xor.reduce(own.reshape(-1, others.shape[1]), axis=0)
+                others = np.bitwise_xor.reduce(others.reshape(len(at), -1, len(own)), axis=1)
+                most = (sizes[x] + n[at] - np.bitwise_count(others ^ own).sum(1, dtype=np.int64)) // 2
+                linked[at] = 100 * most >= percent * (sizes[x] + n[at] - most)
+            edges += [(x, int(y)) for y in apart[linked]]
+            reached += apart[linked].tolist()
+            apart = apart[~linked]
+    return edges
+
+
+def _column_forest(percent: int):
+    """Function for applyInArrow over nodes that share an n-gram: the possible links, reduced to a spanning forest."""
+
+    def connect(table: pa.Table) -> pa.Table:
+        nodes = table.column("node").to_numpy()
+        edges = possible_forest(table.column("bitmap").to_pylist(), table.column("n").to_numpy(), percent)
+        a, b = np.array(edges, np.int64).reshape(-1, 2).T
+        return pa.table({"a": nodes[a], "b": nodes[b]})
+
+    return connect
+
+
 def _set_rows(size: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             sets = Sets(batch.column("text"), size)
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in ("family", "n_blocks")], pa.array(sets.nodes()),
+                [batch.column("meets"), pa.array(sets.nodes()),
                  pa.array([sets.of(k).tobytes() for k in range(batch.num_rows)], pa.binary())],
-                names=["family", "n_blocks", "node", "grams"])
+                names=["meets", "node", "grams"])
 
     return emit
 
@@ -270,13 +311,12 @@ def _block_products(percent: int):
     """Function for applyInArrow: links between two blocks of a family, reduced to a spanning forest."""
 
     def multiply(table: pa.Table) -> pa.Table:
-        nodes = table.column("node").to_numpy()
-        nodes, at = np.unique(nodes, return_index=True)
-        sides = table.column("side").to_numpy()[at]
+        nodes, at, row = np.unique(table.column("node").to_numpy(), return_index=True, return_inverse=True)
+        sides = table.column("side").to_numpy()
         grams = table.column("grams")
         sets = [np.frombuffer(grams[int(k)].as_py(), np.uint64) for k in at]
-        left = np.flatnonzero(sides != 1)
-        right = np.flatnonzero(sides != 0)
+        left = np.unique(row[sides != 1])
+        right = np.unique(row[sides != 0])
         edges = []
         if len(left) and len(right):
             common = overlaps([sets[k] for k in left], [sets[k] for k in right]).astype(np.int64)
@@ -295,6 +335,75 @@ def _block_products(percent: int):
     return multiply
 
 
+def possible_families(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Components of possible links, ``node, component``, from ``pairs`` (``a, b, long``) and ``nodes`` (``node, n, bitmap``)."""
+    columns = pairs.where("long").select(F.col("a").alias("gram"), F.col("b").alias("node"))
+    ends = columns.groupBy("gram").agg(F.array(F.min("node"), F.max("node")).alias("ends"))
+    to_ends = columns.join(ends, "gram").select("node", F.explode("ends").alias("end")).where("node <> end").select(
+        F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
+    sides = [nodes.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("bitmap").alias(f"bitmap_{s}")) for s in "ab"]
+    possible = pairs.where("not long").select("a", "b").union(to_ends).join(sides[0], "a").join(sides[1], "b").mapInArrow(
+        _linkable(percent), "a long, b long")
+    families = written(connected_components(possible), "families")
+
+    labelled = columns.join(families, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = (labelled.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.ceil(F.count(F.lit(1)) / COLUMN_BLOCK).alias("n_blocks"), F.min("node").alias("first"))
+             .where("low <> high").select("gram", "n_blocks", "first"))
+    mixed = written(columns.join(mixed, "gram").withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks"))), "mixed_columns")
+    if mixed.isEmpty():
+        return families
+    forest = mixed.join(nodes, "node").groupBy("gram", "block").applyInArrow(_column_forest(percent), "a long, b long")
+    # The blocks of an n-gram stay together, as a link between them has not been ruled out.
+    across = mixed.where("n_blocks > 1").select(F.col("first").alias("a"), F.col("node").alias("b"))
+    return written(connected_components(families.toDF("a", "b").union(forest).union(across)), "families")
+
+
+def _products(docs: DataFrame, wanted: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links within the groups that ``wanted`` (``doc_id, meets``) sends documents to; ``meets`` lists ``family, i, j, side``."""
+    texts = docs.join(wanted, "doc_id").select("meets", "text")
+    meets = wanted.schema["meets"].dataType.simpleString()
+    rows = texts.mapInArrow(_set_rows(size), f"meets {meets}, node long, grams binary").select("node", "grams", F.inline("meets"))
+    return rows.groupBy("family", "i", "j").applyInArrow(_block_products(percent), "a long, b long")
+
+
+def family_links(docs: DataFrame, families: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges ``a, b`` that connect what is linked within each family, from its members ``node, component, doc_id, n``.
+
+    Every document meets the first block of its family. Copies of one text are
+    connected then; the few documents outside a family's largest group meet all others.
+    """
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_NODES), F.ceil(F.sum("n") / BLOCK_GRAMS))
+    members = families.withColumnRenamed("component", "family")
+    members = members.join(members.groupBy("family").agg(blocks.alias("n_blocks")), "family")
+    block = F.pmod(F.xxhash64("node"), F.col("n_blocks"))
+
+    def meeting(i, j, side):
+        return F.struct(F.col("family"), i.cast("long").alias("i"), j.cast("long").alias("j"), F.lit(side).alias("side"))
+
+    zero = F.lit(0)
+    with_first = F.when(block > 0, F.array(meeting(zero, block, 1))).otherwise(
+        F.transform(F.sequence(zero.cast("long"), F.col("n_blocks") - 1), lambda j: F.struct(
+            F.col("family"), zero.cast("long").alias("i"), j.alias("j"), F.when(j == 0, 2).otherwise(0).alias("side"))))
+    links = written(_products(docs, members.select("doc_id", with_first.alias("meets")), size, percent), "links")
+    large = members.where("n_blocks > 1")
+    if large.isEmpty():
+        return links
+    groups = connected_components(links)
+    large = written(large.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component"), "large_families")
+    largest = (large.groupBy("family", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("family")
+               .agg(F.max_by("group", F.struct("n", "group")).alias("largest")))
+    large = large.join(largest, "family").withColumn("outside", F.col("group") != F.col("largest"))
+    n_outside = large.where("outside").groupBy("family").agg(blocks.alias("n_outside"))
+    large = large.join(n_outside, "family")
+    own = F.pmod(F.xxhash64("node"), F.col("n_outside"))
+    every = lambda n, pair: F.transform(F.sequence(zero.cast("long"), n - 1), pair)
+    as_right = every(F.col("n_outside"), lambda i: meeting(i, block, 1))
+    as_left = every(F.col("n_blocks"), lambda j: meeting(own, j, 0))
+    meets = F.when(F.col("outside"), F.concat(as_right, as_left)).otherwise(as_right)
+    return links.union(_products(docs, large.select("doc_id", meets.alias("meets")), size, percent))
+
+
 def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` or more, directly or through others.
 
@@ -313,26 +422,11 @@ def similar_groups(docs: DataFrame, size: int = WORDS, percent: int = PERCENT) -
     frequent = spark.sparkContext.broadcast(frequent_grams(docs, size))
     entries = docs.select("text").mapInArrow(_rarest(size, percent, frequent), "gram long, node long, n long")
     pairs = written(entries.repartition("gram").sortWithinPartitions("gram", "n", "node")
-                    .mapInArrow(_column_products(percent), "a long, b long, chained boolean").distinct(), "pairs")
+                    .mapInArrow(_column_products(percent), "a long, b long, long boolean").distinct(), "pairs")
     one_each = filled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"),
                                           F.first("bitmap").alias("bitmap"))
-    sides = [one_each.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("bitmap").alias(f"bitmap_{s}"))
-             for s in "ab"]
-    possible = pairs.where("not chained").join(sides[0], "a").join(sides[1], "b").mapInArrow(
-        _linkable(percent), "a long, b long")
-    families = written(connected_components(possible.union(pairs.where("chained").select("a", "b"))), "families")
-
-    n_blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_NODES), F.ceil(F.sum("n") / BLOCK_GRAMS))
-    in_family = families.join(one_each.select("node", "doc_id", "n"), "node")
-    sizes = in_family.groupBy("component").agg(n_blocks.alias("n_blocks"))
-    wanted = in_family.join(sizes, "component").select("doc_id", F.col("component").alias("family"), "n_blocks", "node")
-    texts = docs.join(wanted, "doc_id").select("family", "n_blocks", "text")
-    block, other = F.pmod(F.xxhash64("node"), F.col("n_blocks")), F.col("other")
-    in_blocks = (texts.mapInArrow(_set_rows(size), "family long, n_blocks long, node long, grams binary")
-                 .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-                 .select("family", F.least(block, other).alias("i"), F.greatest(block, other).alias("j"), "node", "grams",
-                         F.when(block == other, 2).when(block < other, 0).otherwise(1).alias("side")))
-    links = in_blocks.groupBy("family", "i", "j").applyInArrow(_block_products(percent), "a long, b long")
+    families = possible_families(pairs, one_each.select("node", "n", "bitmap"), percent)
+    links = family_links(docs, families.join(one_each.select("node", "doc_id", "n"), "node"), size, percent)
     groups = connected_components(links)
 
     labelled = members.select("doc_id", "n_shingles", "node").join(groups, "node", "left")

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,31 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     assert Counter(map(tuple, jaccard.similar_groups(docs).collect())) == expected_groups(docs.collect())
 
 
+def test_unrelated_documents_with_a_common_passage_form_no_family(spark):
+    rows = [(i, f"{prose(700 + i, 60)} one passage that many documents have") for i in range(3 * jaccard.LONG_COLUMN)]
+    rows += [(1000 + i, edited(prose(5, 200), 150 + i)) for i in range(2)]
+    sets = jaccard.Sets(pa.array([text for _, text in rows]), jaccard.WORDS)
+    nodes = sets.nodes().tolist()
+    common = int(np.intersect1d(sets.of(0), sets.of(1)).view(np.int64)[0])
+    described = spark.createDataFrame([(node, int(n), jaccard._bitmap(sets.of(k))) for k, (node, n) in enumerate(zip(nodes, sets.sizes))],
+                                      "node long, n long, bitmap binary")
+    pairs = spark.createDataFrame([(common, node, True) for node in nodes], "a long, b long, long boolean")
+    families = jaccard.possible_families(pairs, described, jaccard.PERCENT)
+    assert {r.node for r in families.collect()} == set(nodes[-2:])
+
+
+def test_a_large_family_is_not_sent_to_every_block(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_NODES", 5)
+    base = prose(11, 300)
+    docs = spark.createDataFrame([(i, f"{base} {prose(100 + i, 3)}") for i in range(60)], "doc_id long, text string")
+    sent = []
+    products = jaccard._products
+    monkeypatch.setattr(jaccard, "_products", lambda docs, wanted, *how: sent.append(
+        wanted.select(F.sum(F.size("meets"))).first()[0]) or products(docs, wanted, *how))
+    assert {r.component_id for r in jaccard.similar_groups(docs).collect()} == {0}
+    assert sum(n or 0 for n in sent) <= 4 * 60
+
+
 def test_one_of_each_group_stays_with_all_columns(spark):
     docs = documents(spark)
     kept = jaccard.keep_one_of_each(docs)
