@@ -10,6 +10,7 @@ import random
 
 import pytest
 
+from ioclake import session
 from ioclake.operators import export, parts, ranking
 from ioclake.plans import enrich_jobs, feed_jobs
 from ioclake.plans.pipeline import SESSION_AS_OF
@@ -64,6 +65,25 @@ def test_written_parts(spark, places):
     assert len({json.load(open(p, encoding="utf-8"))["id"] for p in files.values()}) == len(files)
 
 
+def test_bundle_is_sorted_in_many_tasks_and_written_in_one_file(spark, places, monkeypatch):
+    folder, tasks = data_dir("sf0.001"), []
+    in_order = export.in_bundle_order
+    monkeypatch.setattr(export, "in_bundle_order", lambda lines: tasks.append(in_order(lines)) or tasks[0])
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(least)
+    spark.conf.set(least, "1b")
+    try:
+        found = enrich_jobs.to_indicators(spark, folder).collect()
+        enrich_jobs.write_bundles(spark, folder)
+        assert tasks[0].rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set(least, before)
+    [path] = glob.glob(os.path.join(spark.conf.get("spark.ioclake.output.dir"), session.folder_tag(folder), "bundles", "*", "shard=0", "part-*"))
+    objects = json.load(open(path, encoding="utf-8"))["objects"]
+    in_feeds = sorted(found, key=lambda r: places[r.source_file, r.ioc_type, r.ioc_key][0])
+    assert objects[0]["type"] == "identity" and [o["id"] for o in objects[1:]] == [r.id for r in in_feeds]
+
+
 @pytest.mark.parametrize("any_results", [True, False])
 def test_parts_without_indicators(spark, scratch_dir, any_results):
     items = spark.createDataFrame([], "id string, place long, value string")
