@@ -49,6 +49,12 @@ def test_engines_agree_by_their_last_entry(spark):
     assert sorted(map(tuple, found.collect())) == [("A", "B", 2, 1, 1, 0, 0.5), ("A", "C", 1, 0, 0, 1, 0.0)]
 
 
+def test_a_filter_on_scans_does_not_parse_bodies_per_entry(spark):
+    reports = spark.createDataFrame([("{}",)], "body string").repartition(2)
+    plan = history_jobs.agreement_of(reports)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("body#") <= 4
+
+
 def test_spread_counts_files_and_keeps_the_first_spelling(spark, tmp_path):
     key = "ab" * 16
     docs = [("/feeds/b.json", 0, json.dumps([key]), day(1)), ("/feeds/a.json", 0, json.dumps([key.upper()]), day(2))]
