@@ -186,7 +186,8 @@ def test_sketches_mark_the_exact_shingles_and_bound_similarity(spark):
              prose(22, 900), edited(prose(22, 900), 30), "一 " + prose(23, 20)]
     table = spark.createDataFrame(list(enumerate(texts)), "key long, line string")
     exact = {k: {t[i:i + 5] for i in range(max(len(t) - 4, 1))} for k, t in enumerate(texts)}
-    found = {r.key: r.n for r in lines.shingle_hashes(table).distinct().groupBy("key").agg(F.count("*").alias("n")).collect()}
+    hashes, first = lines.shingle_hashes(pa.array(texts))
+    found = {k: len({*part.tolist()}) for k, part in enumerate(np.split(hashes, first[1:]))}
     assert found == {k: len(v) for k, v in exact.items()}
     marks = lines.sketches(table).select("key", F.struct("n", "bits").alias("mark"))
     pairs = marks.join(marks.select(F.col("key").alias("to"), F.col("mark").alias("other")), F.expr("key <> to"))
