@@ -84,19 +84,22 @@ def _encoder(tokenizer_file: str, end_id: int):
                 [pa.array([v], field.type) for v, field in zip([shard, chunk, doc_ids, counts, planes], _CHUNKS)],
                 schema=_CHUNKS)
 
-        for batch in pieces(batches, "text", ENCODE_BYTES):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for doc_id, one in zip(batch.column("doc_id").to_pylist(), words.encode(texts)):
-                ids = np.append(one, np.uint32(end_id))
-                doc_ids.append(doc_id)
-                counts.append(len(ids))
-                parts.append(ids)
-                held += len(ids)
-                if held >= CHUNK_IDS:
-                    yield flush()
-                    doc_ids, counts, parts, held, chunk = [], [], [], 0, chunk + 1
-        if parts:
-            yield flush()
+        try:
+            for batch in pieces(batches, "text", ENCODE_BYTES):
+                texts = [t or "" for t in batch.column("text").to_pylist()]
+                for doc_id, one in zip(batch.column("doc_id").to_pylist(), words.encode(texts)):
+                    ids = np.append(one, np.uint32(end_id))
+                    doc_ids.append(doc_id)
+                    counts.append(len(ids))
+                    parts.append(ids)
+                    held += len(ids)
+                    if held >= CHUNK_IDS:
+                        yield flush()
+                        doc_ids, counts, parts, held, chunk = [], [], [], 0, chunk + 1
+            if parts:
+                yield flush()
+        finally:
+            words.forget()  # the worker lives on, and later steps need its memory
 
     return encode
 

@@ -38,9 +38,10 @@ class WordEncoder:
         vocabulary = tokenizer.get_vocab() if self.by_word else {}
         self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.ends[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the memory of all words seen so far."""
         self.words, self.pieces = _Numbers(), _Numbers()
         self.of_word = np.empty((0, 2), np.int64)  # the pieces of each word
         self.first, self.length, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
@@ -89,7 +90,7 @@ class WordEncoder:
         if not texts:
             return []
         if len(self.words) > MOST_WORDS:
-            self._forget()
+            self.forget()
         words: list[str] = []
         stops = []
         for text in texts:
@@ -109,7 +110,7 @@ _encoders: dict[str, WordEncoder] = {}
 
 
 def encoder(tokenizer_file: str) -> WordEncoder:
-    """The encoder of this process for a tokenizer file; a worker keeps it from task to task."""
+    """The encoder of this process for a tokenizer file; a worker keeps it from task to task, but should ``forget`` the words."""
     if tokenizer_file not in _encoders:
         from tokenizers import Tokenizer
         _encoders[tokenizer_file] = WordEncoder(Tokenizer.from_file(tokenizer_file))

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,6 +190,15 @@ def test_token_store_round_trip(spark, scratch_dir, tokenizer_file, monkeypatch)
         at, last = at + r.n_tokens, r.doc_id
 
 
+def test_workers_keep_no_words_after_encoding(spark, scratch_dir, tokenizer_file):
+    def remembered(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([len(wordcache.encoder(tokenizer_file).words)] * batch.num_rows, pa.int64())})
+
+    tokenstore.write_store(documents(spark), f"{scratch_dir}/forgotten", tokenizer_file)
+    assert {r.n for r in spark.range(64).repartition(16).mapInArrow(remembered, "n long").collect()} == {3}
+
+
 def test_planes_of_any_ids():
     import zstandard
     pack, unpack = zstandard.ZstdCompressor(), zstandard.ZstdDecompressor()
