@@ -84,3 +84,18 @@ def test_document_text_stays_out_of_shuffles(spark, monkeypatch, scratch_dir):
             assert moved and not any(re.search(r"\b(content|doc)#", columns) for columns in moved)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_records_are_not_shuffled_once_per_sighting(spark):
+    """A popular indicator is in most files, so its record must only meet its sightings in the last join."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        results = pipeline.full_results(pipeline.Inputs(spark, data_dir("sf0.001")))
+        plan = results._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+        assert any("exiftool#" in columns for columns in moved)
+        assert not any("exiftool#" in columns and "source_file#" in columns for columns in moved)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
