@@ -122,6 +122,14 @@ def test_licence_notices_are_found_and_other_text_is_not(spark):
     assert found == {(i, 1, ("mit", "apache", "reserved")[i % 3]) for i in range(30)}
 
 
+def test_licence_training_counts_every_ordinary_paragraph(spark, monkeypatch):
+    tables, write = {}, licences.written
+    monkeypatch.setattr(licences, "written", lambda df, name: tables.setdefault(name, write(df, name)))
+    lines = spark.range(20_000).selectExpr("id as doc_id", "concat('mo ', id, ' of the ra') as text")
+    licences.train(licences.paragraphs(lines))
+    assert tables["ordinary_paragraphs"].agg(F.sum("n")).first()[0] == 20_000
+
+
 def test_wrapped_notices_and_short_forms_are_found(spark):
     gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General "
            "Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n"
