@@ -8,7 +8,6 @@ micro-batches, in arrival order) and resumes from its checkpoint.
   batch replayed after a failure or restart rewrites the same rows: no loss, no
   repeats.  The current table is the fold of its partitions, which is what each
   ``read_*`` function returns.
-* Enrichment decides first lookups and cache hits with keyed state in the
-  streaming state store and appends its results through the file sink, which
-  commits each batch exactly once.
+* Enrichment keeps what has arrived in such a table as well, and appends to its
+  log only what a batch adds or changes.
 """
