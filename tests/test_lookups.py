@@ -48,6 +48,12 @@ def test_no_reports_have_no_chances(spark):
     assert reliability.weighted_chances(spark.createDataFrame([], SCANS), 2).count() == 0
 
 
+def test_votes_are_not_regrouped_every_round(spark):
+    scans = spark.createDataFrame([(i, [("a", i % 2 == 0), ("b", True)]) for i in range(9)], SCANS)
+    plan = reliability.weighted_chances(scans, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_keys_of_malicious_files_come_first(spark):
     seen = [(f, "files", f"{f}{n:03}") for f in "ab" for n in range(120)]
     seen += [("b", "files", "only b"), ("a", "files", "only a"), ("a", "files", "both"), ("b", "files", "both"), ("b", "files", "both")]
